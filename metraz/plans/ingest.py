@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metraz.functions.expressions import level_name, subregion_code, trimmed_or_null, voivodeship_code
-from metraz.operators.nested import landed_values
+from metraz.operators.nested import flatten_pages
 from metraz.operators.revision import latest_revision
-from metraz.operators.sizing import broadcast_if_small
+from metraz.operators.sizing import broadcast_if_small, spread_if_few_splits
 from metraz.sources.landing import read_landing_docs
 from metraz.sources.tables import LOOKUP_TABLES, new_run_dir, overwrite_table, read_table, row_counts
 
@@ -77,8 +77,14 @@ def enrich(values: DataFrame, statuses: DataFrame, config: DataFrame) -> DataFra
 
 
 def observation_panel(pages: DataFrame, statuses: DataFrame, config: DataFrame) -> DataFrame:
-    """The observation panel, without the status check (see :func:`refresh_observations`)."""
-    enriched = enrich(landed_values(pages), statuses, config)
+    """The observation panel, without the status check (see :func:`refresh_observations`).
+
+    Repeated deliveries of a file need no separate dedup here: their rows
+    are identical, tie in the newest-first order and collapse into one, so
+    the raw pages are never shuffled; only the flattened values are, after
+    a map-side group limit has dropped every row but the local winner.
+    """
+    enriched = enrich(flatten_pages(spread_if_few_splits(pages)), statuses, config)
     newest = latest_revision(enriched, ["teryt_code", "year", "variable_id"], newest_first())
     return newest.select(
         "variable_id", "teryt_code", "unit_name", "year",
@@ -101,12 +107,13 @@ def checked_observation_panel(pages: DataFrame, statuses: DataFrame, config: Dat
 def write_observations(panel: DataFrame, target: str) -> DataFrame:
     """Replace the observation table at ``target`` and return a reader of it.
 
-    The table is partitioned by variable so that incremental loads can
-    replace only the variables a landing touched. Rows keep the key
-    partitioning of the dedup, so a hot variable is spread over many
-    writer tasks instead of one.
+    Each file is sorted by variable, code and year (a local sort, no
+    shuffle), so Parquet row-group statistics let readers that filter on
+    a variable skip the rest. Rows keep the key partitioning of the
+    dedup, so a hot variable is spread over many writer tasks.
     """
-    return overwrite_table(panel, target, partition_by=["variable_id"]).select(*OBSERVATION_COLUMNS)
+    ordered = panel.sortWithinPartitions("variable_id", "teryt_code", "year")
+    return overwrite_table(ordered, target).select(*OBSERVATION_COLUMNS)
 
 
 def refresh_observations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
