@@ -52,6 +52,21 @@ def zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str) -
             .select(*groups, F.when(F.col("__any") == 1, F.col("__med")).alias(out)))
 
 
+def zero_filled_medians(df: DataFrame, groups: list[str], values: dict[str, str]) -> DataFrame:
+    """Several zero-filled medians per group (``out -> value column``) in one distributed sort.
+
+    The value columns are stacked into one long column tagged by series,
+    so all medians share a single range-partitioned sort, then pivoted back.
+    """
+    stacked = None
+    for out, value in values.items():
+        part = df.select(*groups, F.lit(out).alias("__series"), F.col(value).cast("double").alias("__val"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    med = zero_filled_median(stacked, ["__series", *groups], "__val", "__m")
+    return med.groupBy(*groups).agg(*[F.max(F.when(F.col("__series") == out, F.col("__m"))).alias(out)
+                                      for out in values])
+
+
 def approx_zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str,
                               accuracy: int = 10000) -> DataFrame:
     """Approximate zero-filled median with Spark's percentile sketch.

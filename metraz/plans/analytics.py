@@ -21,7 +21,13 @@ from metraz.functions.constants import (
     TOTAL,
 )
 from metraz.functions.expressions import date_sk_of_year, growth, safe_divide, small_sample_flag, year_of_date_sk
-from metraz.operators.quantiles import approx_zero_filled_median, dense_rank_desc, null_safe_join, zero_filled_median
+from metraz.operators.quantiles import (
+    approx_zero_filled_median,
+    dense_rank_desc,
+    null_safe_join,
+    zero_filled_median,
+    zero_filled_medians,
+)
 from metraz.plans.dimensions import credit_settings
 from metraz.plans.star import Star, open_star
 from metraz.plans.territory import current_territory
@@ -57,6 +63,8 @@ def county_year_panel(star: Star) -> DataFrame:
     absent; has_cell tells whether the fact has that cell at all. Context
     columns come from the context fact of the same county and year.
     """
+    if star.panel is not None:
+        return star.panel
     counties = current_territory(star.dim_territory).select("territory_sk", "teryt_code", "unit_name", REGION)
     grid = (counties.crossJoin(F.broadcast(calendar_years(star)))
             .withColumn("date_sk", date_sk_of_year("year")))
@@ -78,6 +86,15 @@ def county_year_panel(star: Star) -> DataFrame:
             .withColumn("has_cell", F.coalesce(F.col("has_cell"), F.lit(False))))
 
 
+def with_materialised_panel(star: Star) -> Star:
+    """The star with its county-year panel computed once and checkpointed.
+
+    For jobs that derive many results from the same panel: each then
+    reads the checkpoint instead of re-joining the facts.
+    """
+    return star.with_panel(county_year_panel(star).checkpoint(eager=True))
+
+
 def with_credit(df: DataFrame, star: Star) -> DataFrame:
     """Attach the one-row credit settings (net_to_gross, bank_margin, min_down_payment)."""
     return df.crossJoin(F.broadcast(credit_settings(star.param_credit)))
@@ -298,20 +315,25 @@ def affordability_by_county(star: Star) -> DataFrame:
         years_of_work(F.col("price"), net).alias("years_of_work"))
 
 
-def _sqm_per_salary(panel: DataFrame, groups: list[str], star: Star) -> DataFrame:
-    """A(S) per group: mean salary times net-to-gross over the zero-filled median price."""
-    med = zero_filled_median(panel, groups, "price", "__median")
-    sal = panel.groupBy(*groups).agg(F.avg("gross_salary").alias("__salary"))
-    joined = with_credit(null_safe_join(sal, med, groups, "left"), star)
-    return joined.select(*groups, safe_divide(F.col("__salary") * F.col("net_to_gross"), F.col("__median"))
-                         .alias("sqm_per_salary"))
-
-
 def affordability_index_by_region(star: Star) -> DataFrame:
-    """Per voivodeship and year: m2 per monthly net salary against the country (= 100)."""
+    """Per voivodeship and year: m2 per monthly net salary against the country (= 100).
+
+    For a set of counties, A = mean salary times net-to-gross over the
+    zero-filled median price. The regional and national medians are
+    computed in one distributed sort by stacking each county-year twice:
+    once under its region and once under the whole country.
+    """
     p = county_year_panel(star)
-    region = _sqm_per_salary(p, [REGION, "year"], star).withColumnRenamed("sqm_per_salary", "region_sqm_per_salary")
-    nation = _sqm_per_salary(p, ["year"], star).withColumnRenamed("sqm_per_salary", "national_sqm_per_salary")
+    stacked = (p.select(F.lit("region").alias("__level"), REGION, "year", "price", "gross_salary")
+               .unionByName(p.select(F.lit("nation").alias("__level"), F.lit(None).cast("string").alias(REGION),
+                                     "year", "price", "gross_salary")))
+    groups = ["__level", REGION, "year"]
+    med = zero_filled_median(stacked, groups, "price", "__median")
+    sal = stacked.groupBy(*groups).agg(F.avg("gross_salary").alias("__salary"))
+    a = with_credit(null_safe_join(sal, med, groups, "left"), star).select(
+        *groups, safe_divide(F.col("__salary") * F.col("net_to_gross"), F.col("__median")).alias("__a"))
+    region = a.filter(F.col("__level") == "region").select(REGION, "year", F.col("__a").alias("region_sqm_per_salary"))
+    nation = a.filter(F.col("__level") == "nation").select("year", F.col("__a").alias("national_sqm_per_salary"))
     out = region.join(nation, "year", "left")
     return out.select(REGION, "year", "region_sqm_per_salary", "national_sqm_per_salary",
                       (F.lit(100.0) * safe_divide("region_sqm_per_salary", "national_sqm_per_salary"))
@@ -321,9 +343,8 @@ def affordability_index_by_region(star: Star) -> DataFrame:
 def median_lines(star: Star) -> DataFrame:
     """Per year: zero-filled median county salary and median county price."""
     p = county_year_panel(star)
-    sal = zero_filled_median(p, ["year"], "gross_salary", "median_salary_line")
-    price = zero_filled_median(p, ["year"], "price", "median_price_line")
-    return calendar_years(star).join(sal, "year", "left").join(price, "year", "left")
+    lines = zero_filled_medians(p, ["year"], {"median_salary_line": "gross_salary", "median_price_line": "price"})
+    return calendar_years(star).join(lines, "year", "left")
 
 
 def price_vs_salary_growth(star: Star) -> DataFrame:

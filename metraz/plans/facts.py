@@ -35,13 +35,14 @@ def load_fact_market(observations: DataFrame, variables: DataFrame, territory_cu
     reliability band uses the uncast number of sales, and the quality flag
     is the byte-wise largest flag.
 
-    The lookups are bounded (variables, members) and broadcast after a
-    size check; the territory side is joined by key and the aggregate is
-    one shuffle on the fact grain with map-side partial aggregation.
+    The lookups (variables, members, current territory versions) are
+    broadcast after a size check, so a code holding many observations
+    never lands in one join task; the aggregate is one shuffle on the fact
+    grain with map-side partial aggregation.
     """
     v = broadcast_if_small(variables.filter(F.col("category").isin(*MARKET_CATEGORIES))
                            .select("variable_id", "measure", "dimension_1", "dimension_2"))
-    t = territory_current.select("teryt_code", "territory_sk")
+    t = broadcast_if_small(territory_current.select("teryt_code", "territory_sk"))
     m = broadcast_if_small(markets.select(F.col("market_type").alias("dimension_1"), "market_type_sk"))
     s = broadcast_if_small(sizes.select(F.col("size_range").alias("dimension_2"), "size_range_sk"))
     joined = (observations.select("variable_id", "teryt_code", "year", "value", "quality_flag")
@@ -71,7 +72,7 @@ def load_fact_context(observations: DataFrame, variables: DataFrame, territory_c
     v = broadcast_if_small(variables
                            .filter(F.col("category").isNotNull() & ~F.col("category").isin(*MARKET_CATEGORIES))
                            .select("variable_id", "measure"))
-    t = territory_current.select("teryt_code", "territory_sk")
+    t = broadcast_if_small(territory_current.select("teryt_code", "territory_sk"))
     joined = (observations.select("variable_id", "teryt_code", "year", "value")
               .join(v, "variable_id")
               .join(t, "teryt_code"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metraz.functions.constants import DEFAULT_FLOOR_AREA, DEFAULT_LOAN_YEARS, DEFAULT_RATE, DEFAULT_REPORT_YEAR
 from metraz.functions.expressions import monthly_payment, pti_colour, safe_divide
+from metraz.operators.sizing import broadcast_if_small
 from metraz.plans.analytics import county_year_panel, with_credit
 from metraz.plans.dimensions import axis_rate, scenario_grid
 from metraz.plans.star import Star, open_star
@@ -38,6 +39,22 @@ def mortgage_burden_columns(panel: DataFrame, rate: F.Column, down_payment: F.Co
             .withColumn("pti_colour", pti_colour(F.col("payment_to_income"))))
 
 
+def _score_pairs(counties: DataFrame, grid: DataFrame) -> DataFrame:
+    """Every county paired with every scenario, generated in parallel.
+
+    One year's counties are few rows, so after coalescing they would sit
+    in one partition and one task would emit every pair. When the county
+    side passes the size check it is broadcast and the scenario grid,
+    spread over the cores, drives the output; otherwise the fixed-size
+    grid is broadcast to the county partitions.
+    """
+    small = broadcast_if_small(counties, 100_000)
+    if small is not counties:
+        cores = grid.sparkSession.sparkContext.defaultParallelism
+        return grid.repartition(cores).crossJoin(small)
+    return counties.crossJoin(F.broadcast(grid))
+
+
 def default_mortgage_burden(star: Star) -> DataFrame:
     """Per county and year: the default scenario (5.75%, minimum down payment, 25 years, 50 m2)."""
     p = with_credit(county_year_panel(star), star)
@@ -55,7 +72,7 @@ def mortgage_burden(star: Star, year: int = DEFAULT_REPORT_YEAR, scenarios: Data
     spark = star.fact_market.sparkSession
     grid = scenarios if scenarios is not None else scenario_grid(spark)
     p = with_credit(county_year_panel(star).filter(F.col("year") == year), star)
-    scored = mortgage_burden_columns(p.crossJoin(F.broadcast(grid)), F.col("rate"), F.col("down_payment"),
+    scored = mortgage_burden_columns(_score_pairs(p, grid), F.col("rate"), F.col("down_payment"),
                                      F.col("loan_years"), F.col("floor_area"))
     return scored.select("teryt_code", "rate", "down_payment", "loan_years", "floor_area", *BURDEN_COLUMNS)
 

@@ -22,6 +22,7 @@ from metraz.plans.analytics import (
     prior_by,
     salary_series,
     with_credit,
+    with_materialised_panel,
     years_of_work,
 )
 from metraz.plans.star import Star, open_star
@@ -130,7 +131,7 @@ def report_page(spark: SparkSession, star: Star, year: int = DEFAULT_REPORT_YEAR
     """Write every visual's result table for ``year``; one row per table with its row count."""
     base = target or new_run_dir(spark, "report")
     paths = {}
-    for name, df in report_visuals(star, year).items():
+    for name, df in report_visuals(with_materialised_panel(star), year).items():
         path = f"{base}/{name}"
         df.write.mode("overwrite").parquet(path)
         paths[name] = path

@@ -8,7 +8,7 @@ either opened from written tables or refreshed on demand by
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +19,8 @@ from metraz.plans.territory import current_territory, territory_history
 from metraz.sources.landing import read_landing_docs
 from metraz.sources.tables import exists, new_run_dir, overwrite_table, read_table, row_counts, source_fingerprint
 
+TABLES = ("observations", "dim_territory", "dim_date", "dim_market_type", "dim_size_range", "dim_reliability",
+          "fact_market", "fact_context", "param_credit")
 STAR_SOURCES = ("landing_docs", "quality_attribute", "ingestion_config", "variable_catalog",
                 "admin_units", "credit_parameter")
 _DONE_MARKER = "_STAR_COMPLETE"
@@ -35,11 +37,17 @@ class Star:
     fact_market: DataFrame
     fact_context: DataFrame
     param_credit: DataFrame
+    # The county-year panel shared by many measures, once materialised (see with_panel).
+    panel: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "Star":
         """Open the tables written by :func:`refresh_star` at ``location``."""
-        return cls(**{f.name: spark.read.parquet(f"{location}/{f.name}") for f in fields(cls)})
+        return cls(**{name: spark.read.parquet(f"{location}/{name}") for name in TABLES})
+
+    def with_panel(self, panel: DataFrame) -> "Star":
+        """A copy whose measures reuse ``panel`` instead of rebuilding it."""
+        return replace(self, panel=panel)
 
 
 def refresh_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -53,7 +61,7 @@ def refresh_star(spark: SparkSession, root: str, target: str | None = None) -> D
     row count.
     """
     base = target or new_run_dir(spark, "star")
-    paths = {f.name: f"{base}/{f.name}" for f in fields(Star)}
+    paths = {name: f"{base}/{name}" for name in TABLES}
     variables = read_table(spark, root, "variable_catalog")
 
     panel = checked_observation_panel(read_landing_docs(spark, root),
