@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metraz.sources.schemas import PAGE_SCHEMA
 from metraz.sources.tables import read_table
@@ -29,7 +30,9 @@ def read_landing_json(spark: SparkSession, root: str) -> DataFrame:
     names; ``doc_id`` is a hash of the file path and ``page`` is 0.
     """
     raw = (spark.read
-           .schema(PAGE_SCHEMA.add("ingestion_date", "date").add("variable_id", "int"))
+           .schema(T.StructType([*PAGE_SCHEMA.fields,
+                                 T.StructField("ingestion_date", T.DateType()),
+                                 T.StructField("variable_id", T.IntegerType())]))
            .option("multiLine", "true")
            .option("mode", "FAILFAST")
            .option("basePath", root)
