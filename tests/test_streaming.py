@@ -21,16 +21,14 @@ from metraz.streaming.landing import stream_landing_observations
 from metraz.streaming.market_fact import stream_market_fact
 
 
-def _split_into_files(df, folder: str, key: str, parts: int, order_desc: bool = True) -> list[str]:
-    """Write ``df`` as ``parts`` files (by a hash of ``key``), newest rows first, one file per call."""
-    spark = df.sparkSession
+def _split_into_files(df, folder: str, key: str, parts: int) -> list[str]:
+    """Write ``df`` as ``parts`` folders of one file each, rows assigned by a hash of ``key``."""
     staged = df.withColumn("__part", F.pmod(F.xxhash64(key), F.lit(parts))).checkpoint(eager=True)
     written = []
     for i in range(parts):
         path = f"{folder}/part-{i:03d}"
         staged.filter(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(path)
         written.append(path)
-    assert spark is not None
     return written
 
 
