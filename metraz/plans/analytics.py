@@ -100,27 +100,30 @@ def with_credit(df: DataFrame, star: Star) -> DataFrame:
     return df.crossJoin(F.broadcast(credit_settings(star.param_credit)))
 
 
+def _year_window(keys: list[str]) -> Window:
+    # A series holds one row per key and calendar year; without keys the
+    # window spans one row per year, bounded by the calendar.
+    return Window.partitionBy(*keys).orderBy("year") if keys else Window.orderBy("year")
+
+
 def prior(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Add the value at exactly ``year - 1`` of the same keys (null across gaps)."""
-    w = Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1) if keys else None
-    if w is not None:
-        return df.withColumn(out, F.max(F.col(value)).over(w))
-    prev = df.select((F.col("year") + 1).alias("year"), F.col(value).alias(out))
-    return df.join(prev, "year", "left")
+    """Add the value at exactly ``year - 1`` of the same keys (null across gaps).
+
+    A range frame of one year, so a missing year gives null rather than
+    the value two years back.
+    """
+    return df.withColumn(out, F.max(F.col(value)).over(_year_window(keys).rangeBetween(-1, -1)))
 
 
 def prior_by(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Prior-year value through a key join; safe for null-valued keys."""
-    prev = df.select(*keys, (F.col("year") + 1).alias("year"), F.col(value).alias(out))
-    return null_safe_join(df, prev, [*keys, "year"], "left")
+    """Prior-year value of a yearly series (null keys form their own series)."""
+    return prior(df, keys, value, out)
 
 
 def base_by(df: DataFrame, keys: list[str], value: str, out: str, base_year: int = BASE_YEAR) -> DataFrame:
     """The value of the same keys in the base year, whatever year a row has."""
-    base = df.filter(F.col("year") == base_year).select(*keys, F.col(value).alias(out))
-    if not keys:
-        return df.crossJoin(F.broadcast(base))
-    return null_safe_join(df, base, keys, "left")
+    w = _year_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumn(out, F.max(F.when(F.col("year") == base_year, F.col(value))).over(w))
 
 
 def years_of_work(price: F.Column, net_salary: F.Column, area: int = DEFAULT_FLOOR_AREA) -> F.Column:
