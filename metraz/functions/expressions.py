@@ -37,12 +37,15 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     return F.when(den != 0, num / den)
 
 
-def growth(current: Column | str, base: Column | str) -> Column:
+def growth(current: Column | str, base: Column | str, blank_as_zero: bool = True) -> Column:
     """``(current - base) / base`` with a missing current value counting as 0.
 
     Null when the base is missing or zero, so a missing current value
-    against a known base gives -1.
+    against a known base gives -1. With ``blank_as_zero`` false a missing
+    current value gives null instead.
     """
+    if not blank_as_zero:
+        return strict_growth(current, base)
     cur = F.coalesce(_col(current).cast("double"), F.lit(0.0))
     return safe_divide(cur - _col(base).cast("double"), base)
 

@@ -38,14 +38,16 @@ def exact_median(df: DataFrame, groups: list[str], value: str, out: str) -> Data
     return middle.groupBy(*groups).agg(F.avg("__v").alias(out))
 
 
-def zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
+def zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str,
+                       blank_as_zero: bool = True) -> DataFrame:
     """Median with missing values counted as 0; null when no member has a value.
 
     ``df`` holds one row per member of each group in scope. Every group in
-    ``df`` gets a row.
+    ``df`` gets a row. With ``blank_as_zero`` false, missing values are
+    skipped instead of counted as 0.
     """
-    z = df.select(*groups, F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("__z"),
-                  F.col(value).isNotNull().alias("__has"))
+    filled = F.coalesce(F.col(value).cast("double"), F.lit(0.0)) if blank_as_zero else F.col(value).cast("double")
+    z = df.select(*groups, filled.alias("__z"), F.col(value).isNotNull().alias("__has"))
     med = exact_median(z, groups, "__z", "__med")
     has = z.groupBy(*groups).agg(F.max(F.col("__has").cast("int")).alias("__any"))
     return (null_safe_join(has, med, groups, "left")

@@ -133,7 +133,7 @@ def years_of_work(price: F.Column, net_salary: F.Column, area: int = DEFAULT_FLO
 
 # Prices.
 
-def county_price_panel(star: Star) -> DataFrame:
+def county_price_panel(star: Star, blank_as_zero: bool = True) -> DataFrame:
     """Per county and year: stored median and mean price, prior year, growth and rank."""
     p = county_year_panel(star)
     p = prior(p, ["teryt_code"], "price", "price_py")
@@ -143,27 +143,31 @@ def county_price_panel(star: Star) -> DataFrame:
         F.col("price").alias("median_price_sqm"),
         F.col("avg_price").alias("avg_price_sqm"),
         F.col("price_py").alias("median_price_sqm_py"),
-        growth("price", "price_py").alias("price_yoy_pct"),
+        growth("price", "price_py", blank_as_zero).alias("price_yoy_pct"),
         "price_rank")
 
 
-def national_median_by_year(star: Star, panel: DataFrame | None = None) -> DataFrame:
+def national_median_by_year(star: Star, panel: DataFrame | None = None, blank_as_zero: bool = True) -> DataFrame:
     """Zero-filled median of p over all current counties, per calendar year."""
     p = panel if panel is not None else county_year_panel(star)
-    med = zero_filled_median(p, ["year"], "price", "national_median_price_sqm")
+    med = zero_filled_median(p, ["year"], "price", "national_median_price_sqm", blank_as_zero)
     return calendar_years(star).join(med, "year", "left")
 
 
-def national_price_series(star: Star) -> DataFrame:
-    """National median price per year with prior year, growth and change since the base year."""
-    s = national_median_by_year(star)
+def national_price_series(star: Star, blank_as_zero: bool = True) -> DataFrame:
+    """National median price per year with prior year, growth and change since the base year.
+
+    ``blank_as_zero`` false skips counties without a price in the median and
+    leaves growth null when the current value is missing.
+    """
+    s = national_median_by_year(star, blank_as_zero=blank_as_zero)
     s = prior_by(s, [], "national_median_price_sqm", "py")
     s = base_by(s, [], "national_median_price_sqm", "base")
     return s.select(
         "year", "national_median_price_sqm",
         F.col("py").alias("national_median_price_sqm_py"),
-        growth("national_median_price_sqm", "py").alias("national_price_yoy_pct"),
-        growth("national_median_price_sqm", "base").alias("price_change_since_2010_pct"))
+        growth("national_median_price_sqm", "py", blank_as_zero).alias("national_price_yoy_pct"),
+        growth("national_median_price_sqm", "base", blank_as_zero).alias("price_change_since_2010_pct"))
 
 
 def _market_pair(star: Star) -> DataFrame:
@@ -219,10 +223,10 @@ def market_activity_by_county(star: Star) -> DataFrame:
         safe_divide("dwellings_sold", "national_sold").alias("national_share_pct"))
 
 
-def region_year_summary(star: Star) -> DataFrame:
+def region_year_summary(star: Star, blank_as_zero: bool = True) -> DataFrame:
     """Per voivodeship and year: median price, sales, national share and context figures."""
     p = county_year_panel(star)
-    med = zero_filled_median(p, [REGION, "year"], "price", "median_price_sqm")
+    med = zero_filled_median(p, [REGION, "year"], "price", "median_price_sqm", blank_as_zero)
     sums = p.groupBy(REGION, "year").agg(
         F.sum("dwellings_sold").cast("long").alias("dwellings_sold"),
         F.sum("floor_area_sold").alias("floor_area_sold"),
@@ -300,11 +304,11 @@ def salary_by_year(star: Star, panel: DataFrame | None = None) -> DataFrame:
     return p.groupBy("year").agg(F.avg("gross_salary").alias("gross_salary"))
 
 
-def salary_series(star: Star) -> DataFrame:
+def salary_series(star: Star, blank_as_zero: bool = True) -> DataFrame:
     """National mean gross salary per year with prior year and growth."""
     s = prior_by(salary_by_year(star), [], "gross_salary", "py")
     return s.select("year", "gross_salary", F.col("py").alias("gross_salary_py"),
-                    growth("gross_salary", "py").alias("salary_yoy_pct"))
+                    growth("gross_salary", "py", blank_as_zero).alias("salary_yoy_pct"))
 
 
 def affordability_by_county(star: Star) -> DataFrame:

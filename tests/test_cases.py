@@ -331,3 +331,18 @@ def test_status_classification(spark):
     got = {r["attribute_id"]: r["is_value"] for r in catalog.classify_statuses_job(spark, root).collect()}
     assert got == {1: True, 94: True, 5: False, 6: False}
     assert STATUSES  # the lookup used by the refresh is separate from the raw statuses
+
+
+def test_strict_mode_skips_missing_values(spark):
+    counties = {county(i): f"C{i}" for i in range(1, 5)}
+    cells = {(731111, county(1), 2020): (3000.0, 1), (731111, county(2), 2020): (5000.0, 1),
+             (731111, county(3), 2020): (7000.0, 1), (734111, county(4), 2020): (20.0, 1),
+             (731111, county(1), 2019): (2500.0, 1)}
+    root = _market_root(spark, cells, counties)
+    s = star.open_star(spark, root)
+    strict = rows_by(analytics.national_price_series(s, blank_as_zero=False), "year")
+    assert strict[2020]["national_median_price_sqm"] == pytest.approx(5000.0)
+    assert strict[2021]["national_price_yoy_pct"] is None
+    default = rows_by(analytics.national_price_series(s), "year")
+    assert default[2020]["national_median_price_sqm"] == pytest.approx(4000.0)
+    assert default[2021]["national_price_yoy_pct"] == pytest.approx(-1.0)
