@@ -26,8 +26,9 @@ def number_rows(df: DataFrame, order: list[Column | str], key: str,
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     spark = df.sparkSession
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = (df.repartitionByRange(n_parts, *order_cols)
+    # No explicit partition count: adaptive execution may merge adjacent
+    # ranges of a small input, which keeps the global order intact.
+    ranged = (df.repartitionByRange(*order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("__mid", F.monotonically_increasing_id()))
     if checkpoint:
