@@ -64,7 +64,8 @@ BASE_YEAR = 2010
 FIRST_DATA_YEAR = 2010
 DEFAULT_REPORT_YEAR = 2024
 DEFAULT_AS_OF = "2022-06-30"
-DEFAULT_NOW = "2026-01-01 00:00:00"
+# Default clock of the audit and seeding jobs, as a UTC instant.
+DEFAULT_NOW = "2026-01-01T00:00:00Z"
 
 # Mortgage defaults: base rate, loan term in years and dwelling area in m2.
 DEFAULT_RATE = 0.0575

@@ -66,7 +66,8 @@ def config_freshness(config: DataFrame, pages: DataFrame, log: DataFrame) -> Dat
     landed = pages.groupBy("variable_id").agg(F.max("ingestion_date").alias("last_landed_date"))
     out = (config.join(landed, "variable_id", "left")
            .join(last_ok_loads(log), "variable_id", "left"))
-    loaded_day = F.to_date(F.col("last_loaded_at"))
+    # The calendar date of the stamp in UTC, whatever the session time zone.
+    loaded_day = F.to_date(F.to_utc_timestamp(F.col("last_loaded_at"), F.current_timezone()))
     stale = (F.when(F.col("last_landed_date").isNull(), F.lit(False))
              .when(F.col("last_loaded_at").isNull(), F.lit(True))
              .otherwise(F.col("last_landed_date") > loaded_day))

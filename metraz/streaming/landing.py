@@ -48,13 +48,15 @@ def merge_into_panel(spark: SparkSession, batch_panel: DataFrame, panel_path: st
     """
     batch_panel = batch_panel.select(*OBSERVATION_COLUMNS)
     if not exists(spark, panel_path):
-        merged = batch_panel.checkpoint(eager=True)
+        merged = batch_panel
     else:
         touched = broadcast_if_small(batch_panel.select("variable_id").distinct())
         current = (spark.read.parquet(panel_path).select(*OBSERVATION_COLUMNS)
                    .join(touched, "variable_id", "left_semi"))
         merged = latest_revision(current.unionByName(batch_panel), KEY, stored_newest_first())
-        merged = merged.checkpoint(eager=True)
+    # One writer task per variable: a variable's panel holds one row per
+    # territory and year, however often it was landed, so it stays bounded.
+    merged = merged.repartition("variable_id").checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("variable_id").parquet(panel_path))
     return merged

@@ -35,13 +35,15 @@ def changed_cell_keys(batch_panel: DataFrame, variables: DataFrame) -> DataFrame
 
 def upsert_fact_cells(spark: SparkSession, cells: DataFrame, fact_path: str) -> None:
     """Replace the given cells in the fact at ``fact_path``, rewriting only their years."""
-    cells = cells.select(*FACT_MARKET_COLUMNS).checkpoint(eager=True)
+    cells = cells.select(*FACT_MARKET_COLUMNS)
     if exists(spark, fact_path):
         years = broadcast_if_small(cells.select("date_sk").distinct())
         current = (spark.read.parquet(fact_path).select(*FACT_MARKET_COLUMNS)
                    .join(years, "date_sk", "left_semi"))
         kept = current.join(cells.select(*FACT_KEY), FACT_KEY, "left_anti")
-        cells = kept.unionByName(cells).checkpoint(eager=True)
+        cells = kept.unionByName(cells)
+    # One writer task per year: a year holds one row per territory and cell.
+    cells = cells.repartition("date_sk").checkpoint(eager=True)
     (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date_sk").parquet(fact_path))
 
