@@ -172,3 +172,9 @@ def year_of_date_sk(date_sk: Column | str) -> Column:
 def normalized_text(c: Column | str) -> Column:
     """Text as compared by dimension history: null as empty, trailing spaces removed."""
     return F.rtrim(F.coalesce(_col(c), F.lit("")))
+
+
+def single_value(c: Column | str, default: Column | None = None) -> Column:
+    """Aggregate: the column's value when every row of the group has the same one, else ``default``."""
+    col = _col(c)
+    return F.when(F.min(col) == F.max(col), F.max(col)).otherwise(default if default is not None else F.lit(None))

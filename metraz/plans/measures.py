@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metraz.functions.constants import TOTAL
-from metraz.functions.expressions import safe_divide, small_sample_flag
+from metraz.functions.expressions import safe_divide, single_value, small_sample_flag
 from metraz.operators.quantiles import null_safe_join, zero_filled_median
 from metraz.plans.star import Star, open_star
 from metraz.plans.territory import current_territory
@@ -121,7 +121,8 @@ def _single_members(s: Star, by: list[str]) -> DataFrame:
 def measures_at(star: Star, by: list[str], filters: dict[str, list] | None = None) -> DataFrame:
     """Headline measures for every combination of ``by`` within ``filters``.
 
-    Columns: ``by``, counties, median_price_sqm (stored, single-member
+    Columns: ``by``, counties, selected_year (the year when only one is in
+    scope), median_price_sqm (stored, single-member
     guard), price_sqm (county price for one county, else the zero-filled
     median over counties), avg_price_sqm, dwellings_sold, floor_area_sold,
     national_share_pct, small_sample_flag, gross_salary, population,
@@ -145,8 +146,10 @@ def measures_at(star: Star, by: list[str], filters: dict[str, list] | None = Non
                   .withColumn("__p", F.when(F.col("__single"), F.col("__median")))
                   .withColumn("__a", F.when(F.col("__single"), F.col("__avg"))))
 
+    year_agg = [single_value("year").alias("selected_year")] if "year" in by else []
     counties = per_county.groupBy(*by).agg(
         F.countDistinct("territory_sk").alias("counties"),
+        *year_agg,
         F.max("__p").alias("__p_max"),
         F.max("__a").alias("__a_max"),
         F.count(F.when(F.col("__p").isNull(), F.lit(1))).alias("counties_with_gaps"))
@@ -175,8 +178,11 @@ def measures_at(star: Star, by: list[str], filters: dict[str, list] | None = Non
     out = null_safe_join(out, national, non_territory, "left") if non_territory else out.crossJoin(national)
     out = null_safe_join(out, ctx, context_by, "left") if context_by else out.crossJoin(ctx)
     one_county = F.col("counties") == 1
+    if "year" not in by:
+        years = s.dim_date.agg(single_value("year").alias("selected_year"))
+        out = out.crossJoin(F.broadcast(years))
     return out.select(
-        *by, "counties",
+        *by, "counties", "selected_year",
         F.when(one_county, F.col("__p_max")).alias("median_price_sqm"),
         F.when(one_county, F.col("__p_max")).otherwise(F.col("__p_median")).alias("price_sqm"),
         F.when(one_county, F.col("__a_max")).alias("avg_price_sqm"),

@@ -86,23 +86,36 @@ def price_by_region(star: Star, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     return med.orderBy(F.col("median_price_sqm").desc_nulls_last(), F.col(REGION).asc_nulls_first())
 
 
-def _ranked_counties(star: Star, year: int, ascending: bool) -> DataFrame:
-    p = county_year_panel(star).filter((F.col("year") == year) & F.col("price").isNotNull())
-    order = F.col("price").asc() if ascending else F.col("price").desc()
-    return (p.select("teryt_code", "unit_name", F.col("price").alias("median_price_sqm"),
-                     small_sample_flag("dwellings_sold").alias("small_sample_flag"))
-            .orderBy(order, F.col("teryt_code").asc())
-            .limit(TOP_K))
-
-
-def most_expensive_counties(star: Star, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
-    """The six dearest counties in ``year`` (told apart by code), with small-sample flag."""
-    return _ranked_counties(star, year, ascending=False)
-
-
-def cheapest_counties(star: Star, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
-    """The six cheapest counties in ``year`` (told apart by code), with small-sample flag."""
-    return _ranked_counties(star, year, ascending=True)
+def _ranked_counties(star: Star, year: int, ascending: bool, by_name: bool = False) -> DataFrame:
+    p = county_year_panel(star).filter(F.col("year") == year)
+    order = F.col("median_price_sqm").asc() if ascending else F.col("median_price_sqm").desc()
+    if by_name:
+        # Grouped by name, a name shared by several counties has no single
+        # stored price and is never listed.
+        p = (p.groupBy("unit_name")
+             .agg(F.count(F.lit(1)).alias("__n"), F.max("price").alias("__p"), F.max("dwellings_sold").alias("__s"))
+             .filter(F.col("__n") == 1)
+             .select(F.lit(None).cast("string").alias("teryt_code"), "unit_name",
+                     F.col("__p").alias("price"), F.col("__s").alias("dwellings_sold")))
+    ranked = (p.filter(F.col("price").isNotNull())
+              .select("teryt_code", "unit_name", F.col("price").alias("median_price_sqm"),
+                      small_sample_flag("dwellings_sold").alias("small_sample_flag")))
+    tie = F.col("unit_name").asc() if by_name else F.col("teryt_code").asc()
+    return ranked.orderBy(order, tie).limit(TOP_K)
+
+
+def most_expensive_counties(star: Star, year: int = DEFAULT_REPORT_YEAR, by_name: bool = False) -> DataFrame:
+    """The six dearest counties in ``year``, with small-sample flag.
+
+    Counties are told apart by code; ``by_name`` groups by name instead,
+    so namesakes drop out.
+    """
+    return _ranked_counties(star, year, ascending=False, by_name=by_name)
+
+
+def cheapest_counties(star: Star, year: int = DEFAULT_REPORT_YEAR, by_name: bool = False) -> DataFrame:
+    """The six cheapest counties in ``year``, with small-sample flag (see ``most_expensive_counties``)."""
+    return _ranked_counties(star, year, ascending=True, by_name=by_name)
 
 
 def available_years(star: Star) -> DataFrame:

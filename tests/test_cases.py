@@ -240,6 +240,8 @@ def test_namesakes_are_listed_by_code(spark):
         (county(1), "Brzozów", 1), (county(2), "Brzozów", 0), (county(3), "Celin", 0)]
     low = reports.cheapest_counties_job(spark, root).collect()
     assert [r["teryt_code"] for r in low] == [county(3), county(2), county(1)]
+    by_name = reports.most_expensive_counties(star.open_star(spark, root), 2024, by_name=True).collect()
+    assert [r["unit_name"] for r in by_name] == ["Celin"]
 
 
 def test_affordability_worked_example(spark):

@@ -30,7 +30,7 @@ def test_county_grain_matches_county_jobs(spark, scale):
     drill = keyed(analytics.drill_across_county_year(star), "teryt_code", "year")
     assert set(got) == set(prices)
     for k, r in got.items():
-        assert r["counties"] == 1
+        assert r["counties"] == 1 and r["selected_year"] == k[1]
         assert_close(r["median_price_sqm"], prices[k]["median_price_sqm"], ("median", k))
         assert_close(r["price_sqm"], prices[k]["median_price_sqm"], ("price", k))
         assert_close(r["avg_price_sqm"], prices[k]["avg_price_sqm"], ("avg", k))
