@@ -158,7 +158,8 @@ total_cells AS (
     JOIN dim_size_range s ON s.size_range_sk = f.size_range_sk AND s.size_range = 'total'
 ),
 panel AS (
-    SELECT t.territory_sk, t.teryt_code, t.unit_name, t.voivodeship, y.year,
+    SELECT t.territory_sk, t.teryt_code, t.unit_name, t.voivodeship, t.subregion_code, t.subregion_name,
+           t.county_type, y.year,
            CAST(c.median_price_sqm AS DOUBLE) AS price,
            CAST(c.avg_price_sqm AS DOUBLE) AS avg_price,
            c.dwellings_sold,
