@@ -6,15 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_files(pages: DataFrame) -> DataFrame:
-    """One row per landed file: repeated deliveries of a ``doc_id`` count once.
-
-    Rows sharing a ``doc_id`` are copies, so keeping any one of them is exact.
-    The dedup is a hash aggregate on the file id, with map-side combining.
-    """
-    return pages.dropDuplicates(["doc_id"])
-
-
 def flatten_pages(pages: DataFrame, keep: tuple[str, ...] = ("doc_id", "ingestion_date", "variable_id", "page")) -> DataFrame:
     """One row per unit and value of every page.
 
@@ -34,6 +25,21 @@ def flatten_pages(pages: DataFrame, keep: tuple[str, ...] = ("doc_id", "ingestio
         F.col("attrId").alias("attribute_id"))
 
 
-def landed_values(pages: DataFrame) -> DataFrame:
-    """Every value of every landed page, a file delivered twice counted once."""
-    return flatten_pages(distinct_files(pages))
+def file_copies(pages: DataFrame) -> DataFrame:
+    """How many times each file was delivered (reads only the file id column)."""
+    return pages.groupBy("doc_id").agg(F.count(F.lit(1)).alias("__copies"))
+
+
+def count_once_per_file(values: DataFrame, pages: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Count ``values`` per ``keys`` as if every file had been delivered once.
+
+    Copies of a file carry identical values, so a file's count for a key
+    is its count over all copies divided by its number of copies. Values
+    are first reduced to one row per key and file (map-side combined), and
+    only that small aggregate meets the per-file copy counts.
+    """
+    per_file = values.groupBy(*keys, "doc_id").agg(F.count(F.lit(1)).alias("__n"))
+    weighted = per_file.join(file_copies(pages), "doc_id")
+    # Keys may hold nulls (a year that is not an integer); grouping keeps them.
+    return weighted.groupBy(*keys).agg(
+        F.sum((F.col("__n") / F.col("__copies")).cast("long")).alias(out))

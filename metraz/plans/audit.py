@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from metraz.functions.constants import DEFAULT_NOW
 from metraz.operators.keys import extend_keys
-from metraz.operators.nested import landed_values
+from metraz.operators.nested import count_once_per_file, flatten_pages
+from metraz.operators.sizing import spread_if_few_splits
 from metraz.sources.landing import read_landing_docs
 from metraz.sources.tables import append_table, new_run_dir, read_table
 
@@ -77,8 +78,9 @@ def config_freshness(config: DataFrame, pages: DataFrame, log: DataFrame) -> Dat
 
 def landing_entries(pages: DataFrame) -> DataFrame:
     """One audit entry per landing of a variable: batch is the date, status 'OK', rows its values."""
-    values = landed_values(pages)
-    return values.groupBy("ingestion_date", "variable_id").agg(F.count(F.lit(1)).cast("int").alias("row_count")) \
+    values = flatten_pages(spread_if_few_splits(pages))
+    counts = count_once_per_file(values, pages, ["ingestion_date", "variable_id"], "row_count")
+    return counts.withColumn("row_count", F.col("row_count").cast("int")) \
         .select(F.date_format("ingestion_date", "yyyy-MM-dd").alias("batch_id"), "variable_id",
                 F.lit("OK").alias("status"), "row_count",
                 F.lit(None).cast("timestamp").alias("started_at"),

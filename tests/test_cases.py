@@ -348,3 +348,17 @@ def test_strict_mode_skips_missing_values(spark):
     default = rows_by(analytics.national_price_series(s), "year")
     assert default[2020]["national_median_price_sqm"] == pytest.approx(4000.0)
     assert default[2021]["national_price_yoy_pct"] == pytest.approx(-1.0)
+
+
+def test_revision_history_keeps_null_years_and_counts_copies_once(spark):
+    root = write_tables(spark, {"landing_docs": [
+        page(1, D(2020, 1, 6), 731111, [(county(1), "Alfa", [("n/a", 1.0, 1), (2018, 5.0, 1)])]),
+        page(1, D(2020, 1, 6), 731111, [(county(1), "Alfa", [("n/a", 1.0, 1), (2018, 5.0, 1)])]),
+        page(1, D(2020, 1, 6), 731111, [(county(1), "Alfa", [("n/a", 1.0, 1), (2018, 5.0, 1)])]),
+        page(2, D(2020, 2, 3), 731111, [(county(1), "Alfa", [(2018, 6.0, 1)])]),
+    ]})
+    hist = {r["year"]: r for r in landing_checks.revision_history_job(spark, root).collect()}
+    assert hist[None]["landings"] == 1 and hist[None]["last_val"] == 1.0
+    assert (hist[2018]["landings"], hist[2018]["distinct_figures"], hist[2018]["last_val"]) == (2, 2, 6.0)
+    log = audit.append_ingestion_log_job(spark, root).filter("status = 'OK'").collect()
+    assert sorted((r["batch_id"], r["row_count"]) for r in log) == [("2020-01-06", 2), ("2020-02-03", 1)]
