@@ -16,17 +16,3 @@ def latest_revision(df: DataFrame, keys: list[str], order: list[Column]) -> Data
     return (df.withColumn("__rank", F.row_number().over(w))
             .filter(F.col("__rank") == 1)
             .drop("__rank"))
-
-
-def latest_by_struct(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
-    """Newest-wins as a hash aggregate: ``max_by`` over a struct of the ordering columns.
-
-    Equivalent to :func:`latest_revision` with every order column descending
-    and nulls lowest, but it combines map-side, so a hot key never sends
-    all its rows to one task. The order must be total for an exact result.
-    """
-    sort_key = F.struct(*[F.col(c) for c in order])
-    row = F.struct(*[F.col(c) for c in payload])
-    return (df.groupBy(*keys)
-            .agg(F.max_by(row, sort_key).alias("__row"))
-            .select(*keys, "__row.*"))
