@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
-from helpers import same_value
+from helpers import data_dir, same_value
 from metraz.plans import analytics
 from metraz.plans.measures import measures_at, slice_star
 from metraz.plans.star import open_star

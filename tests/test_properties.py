@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from metraz.plans import analytics, catalog, landing_checks, mortgage, territory
 from metraz.plans.star import open_star
 from metraz.sources.tables import read_table

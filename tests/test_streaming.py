@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
 from builders import D, county, page, write_tables
-from conftest import data_dir
-from helpers import assert_same_rows
+from helpers import assert_same_rows, data_dir
 from metraz.plans import audit, dimensions, facts, ingest, territory
 from metraz.sources.landing import read_landing_docs
 from metraz.sources.schemas import LANDING_DOCS
