@@ -153,6 +153,25 @@ def territory_as_of(history: DataFrame, day: dt.date | str = DEFAULT_AS_OF) -> D
     return history.filter((F.col("valid_from") <= d) & (F.col("valid_to").isNull() | (F.col("valid_to") > d)))
 
 
+def territory_changes(history: DataFrame) -> DataFrame:
+    """Per county and change date, each tracked attribute that changed, with old and new value.
+
+    Compares every version with the code's previous version (a lag over
+    the code's few versions); attributes equal once nulls count as empty
+    and trailing spaces are removed are not reported.
+    """
+    by_code = Window.partitionBy("teryt_code").orderBy("valid_from", "territory_sk")
+    prev = history
+    for c in TRACKED:
+        prev = prev.withColumn(f"__prev_{c}", F.lag(c).over(by_code))
+    prev = prev.withColumn("__has_prev", F.lag("territory_sk").over(by_code).isNotNull())
+    pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(f"__prev_{c}").alias("old_value"),
+                               F.col(c).alias("new_value")) for c in TRACKED])
+    return (prev.filter(F.col("__has_prev"))
+            .select("teryt_code", F.col("valid_from").alias("changed_on"), F.inline(pairs))
+            .filter(normalized_text("old_value") != normalized_text("new_value")))
+
+
 # Jobs over the source tables.
 
 def classify_counties_job(spark: SparkSession, root: str, fetch_date=None) -> DataFrame:
@@ -171,5 +190,9 @@ def territory_history_job(spark: SparkSession, root: str) -> DataFrame:
     return territory_history(read_table(spark, root, "admin_units"))
 
 
+def territory_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return territory_changes(territory_history(read_table(spark, root, "admin_units")))
+
+
 def territory_as_of_job(spark: SparkSession, root: str, day: str = DEFAULT_AS_OF) -> DataFrame:
     return territory_as_of(territory_history(read_table(spark, root, "admin_units")), day)

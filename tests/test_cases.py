@@ -362,3 +362,16 @@ def test_revision_history_keeps_null_years_and_counts_copies_once(spark):
     assert (hist[2018]["landings"], hist[2018]["distinct_figures"], hist[2018]["last_val"]) == (2, 2, 6.0)
     log = audit.append_ingestion_log_job(spark, root).filter("status = 'OK'").collect()
     assert sorted((r["batch_id"], r["row_count"]) for r in log) == [("2020-01-06", 2), ("2020-02-03", 1)]
+
+
+def test_territory_changes_report_only_real_changes(spark):
+    made_up = [
+        (county(1), "Alfa", 5, D(2019, 1, 10)), (county(2), "Beta", 5, D(2019, 1, 10)),
+        (county(1), "Alfa Nowa", 5, D(2021, 1, 12)), (county(2), "Beta ", 5, D(2021, 1, 12)),
+        ("000200000000", "TESTOWE", 2, D(2019, 1, 10)), ("000200000000", "INNE", 2, D(2021, 1, 12)),
+    ]
+    root = write_tables(spark, {"admin_units": made_up})
+    got = sorted((r["teryt_code"], r["attribute"], r["old_value"], r["new_value"])
+                 for r in territory.territory_changes_job(spark, root).collect())
+    assert got == [(county(1), "unit_name", "Alfa", "Alfa Nowa"), (county(1), "voivodeship", "Testowe", "Inne"),
+                   (county(2), "voivodeship", "Testowe", "Inne")]
