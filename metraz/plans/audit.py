@@ -76,6 +76,24 @@ def config_freshness(config: DataFrame, pages: DataFrame, log: DataFrame) -> Dat
                       "last_loaded_at", stale.alias("stale"))
 
 
+def variable_freshness(config: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per config row: the data years and newest landing of its variable against the configured range.
+
+    ``behind`` is true when nothing was landed for the variable, or when its
+    newest data year is before the configured ``year_to``.
+    """
+    values = flatten_pages(spread_if_few_splits(pages))
+    landed = values.groupBy("variable_id").agg(
+        F.min("year").alias("first_data_year"),
+        F.max("year").alias("last_data_year"),
+        F.max("ingestion_date").alias("last_landed_date"))
+    out = config.join(landed, "variable_id", "left")
+    behind = (F.col("last_data_year").isNull()
+              | (F.col("year_to").isNotNull() & (F.col("last_data_year") < F.col("year_to"))))
+    return out.select("config_id", "variable_id", "unit_level", "year_from", "year_to", "first_data_year",
+                      "last_data_year", "last_landed_date", behind.alias("behind"))
+
+
 def landing_entries(pages: DataFrame) -> DataFrame:
     """One audit entry per landing of a variable: batch is the date, status 'OK', rows its values."""
     values = flatten_pages(spread_if_few_splits(pages))
@@ -127,6 +145,10 @@ def config_freshness_job(spark: SparkSession, root: str) -> DataFrame:
                             read_table(spark, root, "ingestion_log"))
 
 
+def variable_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    return variable_freshness(read_table(spark, root, "ingestion_config"), read_landing_docs(spark, root))
+
+
 def append_ingestion_log_job(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Copy the log to a new table in the workspace, then append one entry per landing."""
     log_path = new_run_dir(spark, "ingestion_log")
