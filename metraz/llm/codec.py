@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import unicodedata
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +16,9 @@ from pyspark.sql import functions as F
 
 from metraz.llm.batches import read, text_slices
 from metraz.llm.bpe import MergeTable
-from metraz.llm.lexicon import Lexicon, write_lexicon
+from metraz.llm.lexicon import Lexicon, compile_lexicon
 from metraz.llm.token_counts import tokenizer_file
+from metraz.sources.tables import new_run_dir
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words of a text that is already in lower case; a line feed ends a piece.
@@ -138,17 +136,21 @@ def ship_lexicon(docs: DataFrame, tokenizer_json: str, most: int = 100_000, text
     """Compile the frequent words of ``docs`` into a lexicon on every executor; returns the file's name.
 
     At most ``most`` words reach the driver, which bounds the file to a few MB.
+    It lies in the session's shared folder, from which later executors get it too.
     """
     words = [r["word"] for r in frequent_words(docs, most, text_col).select("word").toLocalIterator()]
     ids, counts = Codec(tokenizer_json).encode_words(words)
     ends = (np.cumsum(counts) * 4).tolist()
     data = ids.tobytes()
     outputs = [data[s:e] for s, e in zip([0, *ends], ends)]
-    name = f"lexicon-{uuid.uuid4().hex}"
-    with tempfile.TemporaryDirectory() as folder:
-        write_lexicon(Path(folder, name), ((w.encode(), i) for w, i in zip(words, outputs)))
-        docs.sparkSession.sparkContext.addFile(str(Path(folder, name)))
-    return name
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "lexicon")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop)
+    out.write(compile_lexicon((w.encode(), i) for w, i in zip(words, outputs)))
+    out.close()
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, lexicon_file: str | None = None, id_col: str = "doc_id",

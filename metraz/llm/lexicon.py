@@ -8,8 +8,8 @@ from pathlib import Path
 import numpy as np
 
 
-def write_lexicon(path: str | Path, entries: Iterable[tuple[bytes, bytes]]) -> None:
-    """Compile words and their outputs (token ids as 32-bit integers) into ``path``.
+def compile_lexicon(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
+    """The contents of a lexicon file for words and their outputs (token ids as 32-bit integers).
 
     The words are added in byte order. States that can't change any more are
     merged with an equal one, so that common endings are stored once. Each arc
@@ -55,14 +55,11 @@ def write_lexicon(path: str | Path, entries: Iterable[tuple[bytes, bytes]]) -> N
     parts = [np.array(keys, np.int32), np.array(targets, np.int32), np.array(before, np.int32),
              np.array(final, np.int32), np.cumsum([0, *sizes]).astype(np.int32),
              np.frombuffer(b"".join(ids for _, ids in entries), np.int32)]
-    with open(path, "wb") as out:
-        np.array([len(p) for p in parts], np.int32).tofile(out)
-        for p in parts:
-            p.tofile(out)
+    return b"".join(p.tobytes() for p in [np.array([len(p) for p in parts], np.int32), *parts])
 
 
 class Lexicon:
-    """Looks up many words at once in a file of ``write_lexicon``; the file is mapped, not read."""
+    """Looks up many words at once in a file of ``compile_lexicon``; the file is mapped, not read."""
 
     def __init__(self, path: str | Path):
         data = np.memmap(path, np.int32, "r")
