@@ -66,7 +66,7 @@ def trie_pairs(group: np.ndarray, side: np.ndarray, tail: np.ndarray, prints: np
     _, gid = np.unique(group[order], return_inverse=True)
     keys = ((gid.astype(np.uint64) * np.uint64(2) + (side[order] == 2).astype(np.uint64)) << np.uint64(_TAIL_BITS)
             ) | tail[order].astype(np.uint64)
-    prints = prints[order]
+    prints = prints[order].astype(np.uint64)  # of signed numbers, bitwise_count counts the absolute value
     tries, first = np.unique(keys >> np.uint64(_TAIL_BITS), return_index=True)
     last = np.append(first[1:], len(keys))
     alone = side[order][first] == 0

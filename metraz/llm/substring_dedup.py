@@ -79,7 +79,7 @@ def _shares(keys: np.ndarray, at: np.ndarray, ids: np.ndarray, begins: np.ndarra
         [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["bucket", "keys", "at", "docs", "begins"])
 
 
-def _meet(shares: DataFrame, kind: type, choose: Callable[..., np.ndarray]) -> DataFrame:
+def _meet(shares: DataFrame, buckets: int, kind: type, choose: Callable[..., np.ndarray]) -> DataFrame:
     """Bring equal windows of all documents together; per document, the places of the windows ``choose`` picks.
 
     ``choose`` gets for windows sorted by hash: the group's first index of each, its document and its place.
@@ -103,14 +103,35 @@ def _meet(shares: DataFrame, kind: type, choose: Callable[..., np.ndarray]) -> D
             doc, place = doc[picked], place[picked]
             order = np.lexsort((place, doc))
             doc, place = doc[order], place[order]
-            ids, first = np.unique(doc, return_index=True)
-            ends = np.append(first[1:], len(doc))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([_planes(place[s:e]) for s, e in zip(first, ends)], pa.binary())],
-                ["__id", "places"])
+            yield _replies(doc, place, buckets)
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "reply", min_rows=1):
+            doc = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32))
+                                  for d, n in zip(table["docs"].to_pylist(), table["sizes"].to_pylist())])
+            place = np.concatenate([np.frombuffer(p, np.int32) for p in table["places"].to_pylist()])
+            order = np.lexsort((place, doc))
+            ids, first = np.unique(doc[order], return_index=True)
+            places = [_planes(p) for p in np.split(place[order], first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.binary())], ["__id", "__places"])
+
+    found = (shares.repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(met, "reply int, docs binary, sizes binary, places binary"))
+    return found.repartition("reply").sortWithinPartitions("reply").mapInArrow(gathered, "__id long, __places binary")
 
-    found = (shares.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(met, "__id long, places binary"))
-    return cut_lineage(found.groupBy("__id").agg(F.collect_list("places").alias("__places")))
+
+def _replies(doc: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places sorted by document, in one row for all documents that a later task handles together."""
+    ids, first, sizes = np.unique(doc, return_index=True, return_counts=True)
+    reply = ((ids.astype(np.uint64) * np.uint64(_FACTOR)) >> np.uint64(32)) % np.uint64(buckets)
+    rows = []
+    for r in np.unique(reply):
+        chosen = np.flatnonzero(reply == r)
+        at = np.concatenate([place[first[i]:first[i] + sizes[i]] for i in chosen])
+        rows.append((int(r), ids[chosen].tobytes(), sizes[chosen].astype(np.int32).tobytes(), at.tobytes()))
+    kinds = [pa.int32(), *[pa.binary()] * 3]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
+                                      ["reply", "docs", "sizes", "places"])
 
 
 def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,35 +167,45 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
         return (doc > np.repeat(first, sizes)) | (indexed & (doc < np.repeat(last, sizes)))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, max_bytes=_SLICE):
-            hashes, sizes = word_hashes(part["text"])
+        for part in text_slices(batches, text_col, _SLICE):
+            part = part.filter(pc.is_valid(part["__places"]))
+            hashes, sizes = word_hashes(part[text_col])
             begins = np.cumsum(sizes) - sizes
             change = np.zeros(len(hashes) + 1, np.int32)
             for begin, size, places in zip(begins.tolist(), sizes.tolist(), part["__places"].to_pylist()):
-                for packed in places:
-                    hit = _from_planes(packed)
-                    np.add.at(change, begin + np.clip(hit - (window - block), 0, size), 1)
-                    np.add.at(change, begin + np.clip(hit + 1, 0, size), -1)
+                hit = _from_planes(places)
+                np.add.at(change, begin + np.clip(hit - (window - block), 0, size), 1)
+                np.add.at(change, begin + np.clip(hit + 1, 0, size), -1)
             left = np.repeat(begins + sizes, sizes) - np.arange(len(hashes))
             at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & (left >= window))
             real = sizes > 0
-            yield _shares(rolling(hashes, window)[at], at, part["__id"].to_numpy()[real], begins[real], buckets, np.uint64)
+            ids = part[id_col].cast(pa.int64()).to_numpy()
+            yield _shares(rolling(hashes, window)[at], at, ids[real], begins[real], buckets, np.uint64)
 
     def later(starts: np.ndarray, sizes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
         return doc > np.repeat(np.minimum.reduceat(doc, starts), sizes)
 
-    near = _meet(texts.mapInArrow(probes, _SHARE), np.uint32, hits)
-    return _meet(texts.join(near, "__id").mapInArrow(around, _SHARE), np.uint64, later)
+    near = cut_lineage(_meet(texts.mapInArrow(probes, _SHARE), buckets, np.uint32, hits))
+    return _meet(with_places(docs, near, id_col).mapInArrow(around, _SHARE), buckets, np.uint64, later)
+
+
+def with_places(docs: DataFrame, places: DataFrame, id_col: str) -> DataFrame:
+    """All of ``docs`` with their places, or null.
+
+    Both uses of this join in one plan deal out the same rows in the same way,
+    so that Spark moves the texts only once.
+    """
+    return docs.join(places, docs[id_col].cast("long") == places["__id"], "left").drop("__id")
 
 
-def cut_words(text: bytes, places: list[bytes], window: int) -> tuple[bytes, int]:
+def cut_words(text: bytes, places: bytes, window: int) -> tuple[bytes, int]:
     """The text without the words that the windows at ``places`` cover, and how many words went."""
     spans = [m.span() for m in _WORD.finditer(text)]
     change = np.zeros(len(spans) + 1, np.int64)
-    for packed in places:
-        at = _from_planes(packed)
-        np.add.at(change, at, 1)
-        np.add.at(change, at + window, -1)
+    at = _from_planes(places)
+    at = at[at + window <= len(spans)]
+    np.add.at(change, at, 1)
+    np.add.at(change, at + window, -1)
     gone = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8))).tolist()
     out, at = [], 0
@@ -211,7 +242,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                    "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays([new[n] if n in new else part[n] for n in names], names)
 
-    return (docs.join(again, docs[id_col].cast("long") == again["__id"], "left").drop("__id").mapInArrow(cut, schema))
+    return with_places(docs, again, id_col).mapInArrow(cut, schema)
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
