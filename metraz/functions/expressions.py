@@ -160,8 +160,8 @@ def monthly_payment(loan: Column | str, annual_rate: Column | str,
 
 
 def date_sk_of_year(year: Column | str) -> Column:
-    """Calendar key of 31 December of a year, as the integer yyyymmdd."""
-    return (_col(year) * F.lit(10000) + F.lit(1231)).cast("int")
+    """Calendar key of 31 December of a year, as the integer yyyymmdd; null for a year too large for one."""
+    return F.try_add(F.try_multiply(_col(year).cast("int"), F.lit(10000)), F.lit(1231))
 
 
 def year_of_date_sk(date_sk: Column | str) -> Column:

@@ -18,14 +18,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cores when the scan came in fewer splits.
-
-    A large input arrives in many file splits and is left alone (no
-    shuffle); a table stored as one unsplittable file would otherwise put
-    all the nested flattening in a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

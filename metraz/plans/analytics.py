@@ -417,7 +417,7 @@ def reliability_distribution(star: Star) -> DataFrame:
              .groupBy("year", "reliability_sk").agg(F.count(F.lit(1)).alias("cells")))
     years = cells.select("year").distinct()
     grid = years.crossJoin(F.broadcast(star.dim_reliability.select("reliability_sk", "reliability")))
-    return (grid.join(cells, ["year", "reliability_sk"], "left")
+    return (null_safe_join(grid, cells, ["year", "reliability_sk"], "left")
             .select("year", "reliability", F.coalesce(F.col("cells"), F.lit(0)).cast("long").alias("cells")))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from metraz.functions.constants import DEFAULT_NOW
 from metraz.operators.keys import extend_keys
 from metraz.operators.nested import count_once_per_file, flatten_pages
-from metraz.operators.sizing import spread_if_few_splits
 from metraz.sources.landing import read_landing_docs
 from metraz.sources.tables import append_table, new_run_dir, read_table
 
@@ -82,12 +81,13 @@ def variable_freshness(config: DataFrame, pages: DataFrame) -> DataFrame:
     ``behind`` is true when nothing was landed for the variable, or when its
     newest data year is before the configured ``year_to``.
     """
-    values = flatten_pages(spread_if_few_splits(pages))
-    landed = values.groupBy("variable_id").agg(
+    values = flatten_pages(pages)
+    years = values.groupBy("variable_id").agg(
         F.min("year").alias("first_data_year"),
-        F.max("year").alias("last_data_year"),
-        F.max("ingestion_date").alias("last_landed_date"))
-    out = config.join(landed, "variable_id", "left")
+        F.max("year").alias("last_data_year"))
+    # From the pages, since the newest landing may hold no values.
+    landed = pages.groupBy("variable_id").agg(F.max("ingestion_date").alias("last_landed_date"))
+    out = config.join(years, "variable_id", "left").join(landed, "variable_id", "left")
     behind = (F.col("last_data_year").isNull()
               | (F.col("year_to").isNotNull() & (F.col("last_data_year") < F.col("year_to"))))
     return out.select("config_id", "variable_id", "unit_level", "year_from", "year_to", "first_data_year",
@@ -95,10 +95,15 @@ def variable_freshness(config: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def landing_entries(pages: DataFrame) -> DataFrame:
-    """One audit entry per landing of a variable: batch is the date, status 'OK', rows its values."""
-    values = flatten_pages(spread_if_few_splits(pages))
+    """One audit entry per landing of a variable: batch is the date, status 'OK', rows its values.
+
+    A landing without any value has an entry with 0 rows.
+    """
+    values = flatten_pages(pages)
     counts = count_once_per_file(values, pages, ["ingestion_date", "variable_id"], "row_count")
-    return counts.withColumn("row_count", F.col("row_count").cast("int")) \
+    landings = pages.select("ingestion_date", "variable_id").distinct()
+    return landings.join(counts, ["ingestion_date", "variable_id"], "left") \
+        .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("int")) \
         .select(F.date_format("ingestion_date", "yyyy-MM-dd").alias("batch_id"), "variable_id",
                 F.lit("OK").alias("status"), "row_count",
                 F.lit(None).cast("timestamp").alias("started_at"),
@@ -126,8 +131,20 @@ def append_ingestion_log(spark: SparkSession, log_path: str, entries: DataFrame,
     return spark.read.parquet(log_path)
 
 
+def latest_batch_summary(log: DataFrame) -> DataFrame:
+    """The summary of the batch that was started last; of batches started together, the largest id."""
+    last = log.agg(F.max(F.struct("started_at", "batch_id"))["batch_id"]).first()[0]
+    return batch_summary_of(log, last)
+
+
 # Jobs over the source tables.
 
+def summarize_batch_job(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
+    """The check after a load: errors, successes and reported rows of one batch, by default the latest."""
+    log = read_table(spark, root, "ingestion_log")
+    return latest_batch_summary(log) if batch_id is None else batch_summary_of(log, batch_id)
+
+
 def batch_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return batch_summary(read_table(spark, root, "ingestion_log"))
 

@@ -24,7 +24,7 @@ from metraz.functions.constants import (
 from metraz.operators.keys import extend_keys
 from metraz.operators.merge import upsert
 from metraz.plans.territory import CLASSIFICATION_COLUMNS, classify_counties
-from metraz.sources.tables import new_run_dir, read_table, row_counts
+from metraz.sources.tables import new_run_dir, overwrite_table, read_table, row_counts
 
 CATALOG_COLUMNS = ["variable_id", "name", "subject_id", "category", "measure", "unit_of_measure",
                    "unit_level", "dimension_1", "dimension_2"]
@@ -159,21 +159,25 @@ def classify_statuses_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_variables_job(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    return upsert_variables(read_table(spark, root, "variable_catalog"), build_variable_catalog_job(spark, root), now)
+    following = upsert_variables(read_table(spark, root, "variable_catalog"), build_variable_catalog_job(spark, root), now)
+    return overwrite_table(following, new_run_dir(spark, "variables"))
 
 
 def upsert_ingestion_config_job(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_ingestion_config(read_table(spark, root, "ingestion_config"), derive_year_ranges_job(spark, root))
+    following = upsert_ingestion_config(read_table(spark, root, "ingestion_config"), derive_year_ranges_job(spark, root))
+    return overwrite_table(following, new_run_dir(spark, "ingestion-config"))
 
 
 def upsert_statuses_job(spark: SparkSession, root: str) -> DataFrame:
-    return upsert_statuses(read_table(spark, root, "quality_attribute"), classify_statuses_job(spark, root))
+    following = upsert_statuses(read_table(spark, root, "quality_attribute"), classify_statuses_job(spark, root))
+    return overwrite_table(following, new_run_dir(spark, "statuses"))
 
 
 def upsert_counties_job(spark: SparkSession, root: str) -> DataFrame:
     units = read_table(spark, root, "admin_units")
     earliest = units.agg(F.min("fetched_on")).first()[0]
-    return upsert_counties(classify_counties(units, earliest), classify_counties(units))
+    following = upsert_counties(classify_counties(units, earliest), classify_counties(units))
+    return overwrite_table(following, new_run_dir(spark, "counties"))
 
 
 def seed_metadata_job(spark: SparkSession, root: str) -> DataFrame:

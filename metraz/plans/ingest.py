@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from metraz.functions.expressions import level_name, subregion_code, trimmed_or_null, voivodeship_code
 from metraz.operators.nested import flatten_pages
 from metraz.operators.revision import latest_revision
-from metraz.operators.sizing import broadcast_if_small, spread_if_few_splits
+from metraz.operators.sizing import broadcast_if_small
 from metraz.sources.landing import read_landing_docs
-from metraz.sources.tables import LOOKUP_TABLES, new_run_dir, overwrite_table, read_table, row_counts
+from metraz.sources.tables import LOOKUP_TABLES, new_run_dir, overwrite_table, read_table, row_counts, table_path
 
 OBSERVATION_COLUMNS = [
     "variable_id", "teryt_code", "unit_name", "year", "value", "val", "quality_flag",
@@ -51,12 +51,12 @@ def unknown_statuses(pages: DataFrame, statuses: DataFrame) -> DataFrame:
     return ids.join(known, "attribute_id", "left_anti").distinct()
 
 
-def assert_known_statuses(pages: DataFrame, statuses: DataFrame, sample: int = 50) -> None:
-    """Fail, naming the ids, when any landed status id is unknown.
+def assert_known_statuses(pages: DataFrame, statuses: DataFrame) -> None:
+    """Fail, naming every id, when any landed status id is unknown.
 
-    Only a bounded sample of the distinct unknown ids reaches the driver.
+    Ids are status codes, of which there are few however many rows have them.
     """
-    found = [r["attribute_id"] for r in unknown_statuses(pages, statuses).limit(sample).collect()]
+    found = [r["attribute_id"] for r in unknown_statuses(pages, statuses).collect()]
     if found:
         shown = ", ".join("null" if i is None else str(i) for i in sorted(found, key=lambda i: (i is not None, i)))
         raise UnknownStatusError(f"unknown status ids in landed pages: {shown}")
@@ -84,7 +84,7 @@ def observation_panel(pages: DataFrame, statuses: DataFrame, config: DataFrame)
     the raw pages are never shuffled; only the flattened values are, after
     a map-side group limit has dropped every row but the local winner.
     """
-    enriched = enrich(flatten_pages(spread_if_few_splits(pages)), statuses, config)
+    enriched = enrich(flatten_pages(pages), statuses, config)
     newest = latest_revision(enriched, ["teryt_code", "year", "variable_id"], newest_first())
     return newest.select(
         "variable_id", "teryt_code", "unit_name", "year",
@@ -131,7 +131,7 @@ def check_unknown_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_lookup_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Copy the lookups the refresh reads into tables, replacing data and schema.
+    """Copy the lookups the refresh reads into tables with all their columns, replacing data and schema.
 
     Returns one row per copied table with its row count.
     """
@@ -139,6 +139,6 @@ def load_lookup_tables(spark: SparkSession, root: str, target: str | None = None
     written = {}
     for name in LOOKUP_TABLES:
         path = f"{base}/{name}"
-        read_table(spark, root, name).write.mode("overwrite").parquet(path)
+        spark.read.parquet(table_path(root, name)).write.mode("overwrite").parquet(path)
         written[name] = path
     return row_counts(spark, written)

@@ -191,3 +191,8 @@ def cheapest_counties_job(spark: SparkSession, root: str, year: int = DEFAULT_RE
 
 def report_page_job(spark: SparkSession, root: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     return report_page(spark, open_star(spark, root), year)
+
+
+def available_years_job(spark: SparkSession, root: str) -> DataFrame:
+    """The years that the report's year selector offers."""
+    return available_years(open_star(spark, root))

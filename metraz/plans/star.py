@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import threading
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metraz.plans.dimensions import dim_date, dim_market_type, dim_reliability, dim_size_range
 from metraz.plans.facts import load_fact_context, load_fact_market, load_param_credit
@@ -103,20 +105,52 @@ def open_star(spark: SparkSession, root: str) -> Star:
     return Star.load(spark, location)
 
 
+def star_integrity(star: Star) -> DataFrame:
+    """Per link from a fact to a dimension: rows of the fact, and those whose key is null or absent there.
+
+    Reports join facts to dimensions, so they never show such rows.
+    """
+    links = [("fact_market", "date_sk", star.dim_date), ("fact_market", "territory_sk", star.dim_territory),
+             ("fact_market", "market_type_sk", star.dim_market_type), ("fact_market", "size_range_sk", star.dim_size_range),
+             ("fact_market", "reliability_sk", star.dim_reliability), ("fact_context", "date_sk", star.dim_date),
+             ("fact_context", "territory_sk", star.dim_territory)]
+    counted = []
+    for fact, key, dimension in links:
+        # Counting per key first keeps the join small and a frequent key harmless.
+        cells = getattr(star, fact).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        known = dimension.select(F.col(key).alias("__known")).distinct()
+        counted.append(cells.join(known, cells[key] == known["__known"], "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("fact_rows"),
+            F.coalesce(F.sum(F.when(F.col("__known").isNull(), F.col("n"))), F.lit(0)).alias("orphan_rows"))
+            .select(F.lit(fact).alias("fact_table"), F.lit(key).alias("column_name"), "fact_rows", "orphan_rows"))
+    return reduce(DataFrame.unionByName, counted)
+
+
+def star_integrity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Orphaned fact rows of a refresh of ``root``."""
+    return star_integrity(open_star(spark, root))
+
+
 def refresh_star_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_star(spark, root)
 
 
 def load_fact_market_job(spark: SparkSession, root: str) -> DataFrame:
-    """The market fact of a refresh of ``root`` (the refresh writes it in full)."""
-    return open_star(spark, root).fact_market
+    """Build the market fact from the current observations and dimensions and write it in full."""
+    star = open_star(spark, root)
+    fact = load_fact_market(star.observations, read_table(spark, root, "variable_catalog"),
+                            current_territory(star.dim_territory), star.dim_market_type, star.dim_size_range)
+    return overwrite_table(fact, new_run_dir(spark, "fact-market"))
 
 
 def load_fact_context_job(spark: SparkSession, root: str) -> DataFrame:
-    """The context fact of a refresh of ``root`` (the refresh writes it in full)."""
-    return open_star(spark, root).fact_context
+    """Build the context fact from the current observations and dimensions and write it in full."""
+    star = open_star(spark, root)
+    fact = load_fact_context(star.observations, read_table(spark, root, "variable_catalog"),
+                             current_territory(star.dim_territory))
+    return overwrite_table(fact, new_run_dir(spark, "fact-context"))
 
 
 def load_param_credit_job(spark: SparkSession, root: str) -> DataFrame:
-    """The credit parameter table of a refresh of ``root``, copied in full."""
-    return open_star(spark, root).param_credit
+    """Copy the credit parameters in full; nothing else is read."""
+    return overwrite_table(load_param_credit(read_table(spark, root, "credit_parameter")), new_run_dir(spark, "param-credit"))

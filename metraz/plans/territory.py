@@ -16,7 +16,7 @@ from metraz.functions.constants import CALENDAR_START, DEFAULT_AS_OF
 from metraz.functions.expressions import capitalize_first, county_type, normalized_text, subregion_code, voivodeship_code
 from metraz.operators.keys import number_rows
 from metraz.operators.merge import scd2_merge
-from metraz.sources.tables import read_table
+from metraz.sources.tables import new_run_dir, overwrite_table, read_table
 
 TRACKED = ["unit_name", "voivodeship", "subregion_name", "county_type"]
 DIM_COLUMNS = ["territory_sk", "teryt_code", "unit_name", "level_name", "voivodeship",
@@ -183,11 +183,12 @@ def build_territory_dimension_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_territory_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_territory_dimension(read_table(spark, root, "admin_units"))
+    merged = merge_territory_dimension(read_table(spark, root, "admin_units"))
+    return overwrite_table(merged, new_run_dir(spark, "territory"))
 
 
 def territory_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return territory_history(read_table(spark, root, "admin_units"))
+    return overwrite_table(territory_history(read_table(spark, root, "admin_units")), new_run_dir(spark, "territory"))
 
 
 def territory_changes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -106,10 +106,11 @@ def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def source_fingerprint(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
-    """Cheap identity of a set of source tables: file paths, sizes and modification times.
+    """Cheap identity of a set of source tables: paths, sizes, file counts and modification times.
 
-    Read from the file system's listing (no data is read). Used to reuse a
-    materialised result only while its sources are unchanged.
+    Three calls to the file system per table, however many files it has: the
+    total size and number of files, and when the folder last changed, which it
+    does whenever a file is added, replaced or removed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -120,8 +121,7 @@ def source_fingerprint(spark: SparkSession, root: str, names: tuple[str, ...]) -
         if not fs.exists(jpath):
             parts.append(f"{name}:missing")
             continue
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            st = files.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        held = fs.getContentSummary(jpath)
+        changed = fs.getFileStatus(jpath).getModificationTime()
+        parts.append(f"{jpath.toString()}:{held.getLength()}:{held.getFileCount()}:{changed}")
     return uuid.uuid5(uuid.NAMESPACE_URL, "|".join(sorted(parts))).hex

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metraz.operators.quantiles import null_safe_join
 from metraz.functions.constants import MARKET_CATEGORIES
 from metraz.operators.sizing import broadcast_if_small
 from metraz.plans.dimensions import dim_market_type, dim_size_range
@@ -38,9 +39,9 @@ def upsert_fact_cells(spark: SparkSession, cells: DataFrame, fact_path: str) ->
     cells = cells.select(*FACT_MARKET_COLUMNS)
     if exists(spark, fact_path):
         years = broadcast_if_small(cells.select("date_sk").distinct())
-        current = (spark.read.parquet(fact_path).select(*FACT_MARKET_COLUMNS)
-                   .join(years, "date_sk", "left_semi"))
-        kept = current.join(cells.select(*FACT_KEY), FACT_KEY, "left_anti")
+        # A cell of an unreadable year has no date key, but still replaces its earlier state.
+        current = null_safe_join(spark.read.parquet(fact_path).select(*FACT_MARKET_COLUMNS), years, ["date_sk"], "left_semi")
+        kept = null_safe_join(current, cells.select(*FACT_KEY), FACT_KEY, "left_anti")
         cells = kept.unionByName(cells)
     # One writer task per year: a year holds one row per territory and cell.
     cells = cells.repartition("date_sk").checkpoint(eager=True)
@@ -60,9 +61,8 @@ def apply_market_batch(spark: SparkSession, pages: DataFrame, statuses: DataFram
     changed = changed_cell_keys(batch_panel, variables)
     v = variables.filter(F.col("category").isin(*MARKET_CATEGORIES)).select("variable_id", "dimension_1",
                                                                             "dimension_2")
-    affected = (spark.read.parquet(panel_path).select(*OBSERVATION_COLUMNS)
-                .join(broadcast_if_small(v), "variable_id")
-                .join(changed, ["teryt_code", "year", "dimension_1", "dimension_2"], "left_semi")
+    stored = spark.read.parquet(panel_path).select(*OBSERVATION_COLUMNS).join(broadcast_if_small(v), "variable_id")
+    affected = (null_safe_join(stored, changed, ["teryt_code", "year", "dimension_1", "dimension_2"], "left_semi")
                 .select(*OBSERVATION_COLUMNS))
     cells = load_fact_market(affected, variables, current_territory(territory), markets, sizes)
     upsert_fact_cells(spark, cells, fact_path)
