@@ -1,17 +1,19 @@
 """Medians and ranks that never hold a whole group in one task.
 
-Exact order statistics sort all rows once across the cluster (range
-partitioning), number them with :func:`metraz.operators.keys.number_rows`
-and read each group's middle positions back through small per-group
-aggregates. Approximate medians use Spark's mergeable percentile sketch.
+Values are first reduced to the different ones with their counts, which
+Spark combines before the shuffle. However many rows share a value, such as
+a zero for a missing figure, it then is one row; the middle of a group is
+read from running counts. Approximate medians use Spark's mergeable
+percentile sketch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metraz.operators.keys import number_rows
+#: Rows without a value to rank are dealt to this many join keys.
+_UNRANKED_KEYS = 512
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -24,18 +26,23 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in on])
 
 
-def exact_median(df: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
-    """Exact median of non-null ``value`` per group: the middle value, or the
-    mean of the two middle values. Groups with no non-null value give no row."""
-    vals = df.select(*groups, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    ordered = number_rows(vals, [*[F.col(g).asc_nulls_first() for g in groups], F.col("__v")], "__idx", start=0)
-    stats = ordered.groupBy(*groups).agg(F.min("__idx").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    located = null_safe_join(ordered, stats, groups)
-    local = F.col("__idx") - F.col("__first")
-    lo = F.floor((F.col("__n") - 1) / 2)
-    hi = F.floor(F.col("__n") / 2)
-    middle = located.filter((local == lo) | (local == hi))
-    return middle.groupBy(*groups).agg(F.avg("__v").alias(out))
+def median_of_counts(counts: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
+    """Exact median per group of values given with their counts.
+
+    ``counts`` has ``value``, ``n`` (how often it occurs) and ``known`` (how many
+    of these are real figures rather than filled in). The median is the middle
+    value or the mean of the two middle ones, null for a group without real
+    figures. Every group gets a row; null values count as absent.
+    """
+    whole = Window.partitionBy(*groups)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.when(F.col(value).isNotNull(), F.col("n")).otherwise(0)
+    located = (counts.withColumn("__n", n).withColumn("__upto", F.sum("__n").over(upto))
+               .withColumn("__all", F.sum("__n").over(whole)))
+    middle = ((F.col("__n") > 0) & (F.col("__upto") > F.floor((F.col("__all") - 1) / 2))
+              & (F.col("__upto") - F.col("__n") <= F.floor(F.col("__all") / 2)))
+    return located.groupBy(*groups).agg(
+        F.when(F.sum("known") > 0, F.avg(F.when(middle, F.col(value)))).alias(out))
 
 
 def zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str,
@@ -46,19 +53,18 @@ def zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str,
     ``df`` gets a row. With ``blank_as_zero`` false, missing values are
     skipped instead of counted as 0.
     """
-    filled = F.coalesce(F.col(value).cast("double"), F.lit(0.0)) if blank_as_zero else F.col(value).cast("double")
-    z = df.select(*groups, filled.alias("__z"), F.col(value).isNotNull().alias("__has"))
-    med = exact_median(z, groups, "__z", "__med")
-    has = z.groupBy(*groups).agg(F.max(F.col("__has").cast("int")).alias("__any"))
-    return (null_safe_join(has, med, groups, "left")
-            .select(*groups, F.when(F.col("__any") == 1, F.col("__med")).alias(out)))
+    number = F.col(value).cast("double")
+    filled = F.coalesce(number, F.lit(0.0)) if blank_as_zero else number
+    counts = (df.select(*groups, filled.alias("__z"), number.isNotNull().cast("int").alias("__has"))
+              .groupBy(*groups, "__z").agg(F.count(F.lit(1)).alias("n"), F.sum("__has").alias("known")))
+    return median_of_counts(counts, groups, "__z", out)
 
 
 def zero_filled_medians(df: DataFrame, groups: list[str], values: dict[str, str]) -> DataFrame:
-    """Several zero-filled medians per group (``out -> value column``) in one distributed sort.
+    """Several zero-filled medians per group (``out -> value column``) in one pass.
 
-    The value columns are stacked into one long column tagged by series,
-    so all medians share a single range-partitioned sort, then pivoted back.
+    The value columns are stacked into one long column tagged by series and
+    the medians pivoted back.
     """
     stacked = None
     for out, value in values.items():
@@ -86,14 +92,15 @@ def approx_zero_filled_median(df: DataFrame, groups: list[str], value: str, out:
 def dense_rank_desc(df: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
     """Add ``out``: dense rank of ``value`` within its group, highest first.
 
-    Equal values share a rank; a null value has no rank. Distinct values
-    are numbered by one distributed sort instead of a per-group window.
+    Equal values share a rank; a null value has no rank. Only different
+    values are ranked. Rows without a value have nothing to find there and are
+    dealt over many join keys, so that they don't meet in one task.
     """
-    distinct_vals = df.select(*groups, F.col(value).alias("__rv")).filter(F.col("__rv").isNotNull()).distinct()
-    ordered = number_rows(distinct_vals, [*[F.col(g).asc_nulls_first() for g in groups], F.col("__rv").desc()],
-                          "__idx", start=0)
-    first = ordered.groupBy(*groups).agg(F.min("__idx").alias("__first"))
-    ranks = (null_safe_join(ordered, first, groups)
-             .select(*groups, "__rv", (F.col("__idx") - F.col("__first") + 1).cast("int").alias(out)))
-    joined = null_safe_join(df.withColumn("__rv", F.col(value)), ranks, [*groups, "__rv"], "left")
-    return joined.drop("__rv")
+    known = F.col(value).isNotNull()
+    ranks = (df.filter(known).select(*groups, F.col(value).alias("__value")).distinct()
+             .withColumn(out, F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("__value"))))
+             .withColumn("__deal", F.lit(0)))
+    dealt = (df.withColumn("__value", F.col(value))
+             .withColumn("__deal", F.when(known, 0).otherwise(1 + F.pmod(F.xxhash64(*df.columns), F.lit(_UNRANKED_KEYS)))
+                         .cast("int")))
+    return null_safe_join(dealt, ranks, [*groups, "__value", "__deal"], "left").drop("__value", "__deal")

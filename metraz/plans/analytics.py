@@ -115,11 +115,6 @@ def prior(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
     return df.withColumn(out, F.max(F.col(value)).over(_year_window(keys).rangeBetween(-1, -1)))
 
 
-def prior_by(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
-    """Prior-year value of a yearly series (null keys form their own series)."""
-    return prior(df, keys, value, out)
-
-
 def base_by(df: DataFrame, keys: list[str], value: str, out: str, base_year: int = BASE_YEAR) -> DataFrame:
     """The value of the same keys in the base year, whatever year a row has."""
     w = _year_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -161,7 +156,7 @@ def national_price_series(star: Star, blank_as_zero: bool = True) -> DataFrame:
     leaves growth null when the current value is missing.
     """
     s = national_median_by_year(star, blank_as_zero=blank_as_zero)
-    s = prior_by(s, [], "national_median_price_sqm", "py")
+    s = prior(s, [], "national_median_price_sqm", "py")
     s = base_by(s, [], "national_median_price_sqm", "base")
     return s.select(
         "year", "national_median_price_sqm",
@@ -306,7 +301,7 @@ def salary_by_year(star: Star, panel: DataFrame | None = None) -> DataFrame:
 
 def salary_series(star: Star, blank_as_zero: bool = True) -> DataFrame:
     """National mean gross salary per year with prior year and growth."""
-    s = prior_by(salary_by_year(star), [], "gross_salary", "py")
+    s = prior(salary_by_year(star), [], "gross_salary", "py")
     return s.select("year", "gross_salary", F.col("py").alias("gross_salary_py"),
                     growth("gross_salary", "py", blank_as_zero).alias("salary_yoy_pct"))
 
@@ -327,7 +322,7 @@ def affordability_index_by_region(star: Star) -> DataFrame:
 
     For a set of counties, A = mean salary times net-to-gross over the
     zero-filled median price. The regional and national medians are
-    computed in one distributed sort by stacking each county-year twice:
+    computed in one pass by stacking each county-year twice:
     once under its region and once under the whole country.
     """
     p = county_year_panel(star)

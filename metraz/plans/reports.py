@@ -19,7 +19,7 @@ from metraz.plans.analytics import (
     county_year_panel,
     coverage_by_year,
     national_price_series,
-    prior_by,
+    prior,
     salary_series,
     with_credit,
     with_materialised_panel,
@@ -47,7 +47,7 @@ def kpi_transactions(star: Star, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """Dwellings sold nationally in ``year`` and the growth on the year before."""
     sold = (county_year_panel(star).groupBy("year")
             .agg(F.sum("dwellings_sold").cast("long").alias("dwellings_sold")))
-    s = prior_by(sold, [], "dwellings_sold", "py")
+    s = prior(sold, [], "dwellings_sold", "py")
     s = s.select("year", "dwellings_sold", growth("dwellings_sold", "py").alias("dwellings_sold_yoy_pct"))
     return _one_year(s, year, star)
 
