@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metraz.functions.constants import DEFAULT_NOW
 from metraz.operators.keys import extend_keys
 from metraz.operators.nested import count_once_per_file, flatten_pages
+from metraz.plans.dimensions import dim_date
 from metraz.sources.landing import read_landing_docs
 from metraz.sources.tables import append_table, new_run_dir, read_table
 
@@ -94,6 +95,29 @@ def variable_freshness(config: DataFrame, pages: DataFrame) -> DataFrame:
                       "last_data_year", "last_landed_date", behind.alias("behind"))
 
 
+def backfill_plan(config: DataFrame, pages: DataFrame, units: DataFrame, years: DataFrame) -> DataFrame:
+    """Per active config row and calendar year in its range, how many expected units were never landed.
+
+    Expected are the units of the config row's level in the latest metadata
+    fetch. A landed cell counts whatever its value or status. Years without
+    missing units give no row.
+    """
+    newest = units.agg(F.max("fetched_on").alias("fetched_on"))
+    expected = (units.join(F.broadcast(newest), "fetched_on").filter(F.col("unit_id").isNotNull())
+                .select(F.col("unit_id").alias("teryt_code"), F.col("level").alias("unit_level")).distinct())
+    landed = (flatten_pages(pages).select("variable_id", "year", "teryt_code").distinct()
+              .join(expected, "teryt_code").groupBy("variable_id", "unit_level", "year")
+              .agg(F.count(F.lit(1)).alias("__landed")))
+    wanted = (config.filter("is_active").crossJoin(F.broadcast(years.select("year").distinct()))
+              .filter(F.coalesce(F.col("year") >= F.col("year_from"), F.lit(True))
+                      & F.coalesce(F.col("year") <= F.col("year_to"), F.lit(True)))
+              .join(expected.groupBy("unit_level").agg(F.count(F.lit(1)).alias("expected_units")), "unit_level"))
+    return (wanted.join(landed, ["variable_id", "unit_level", "year"], "left")
+            .withColumn("missing_units", F.col("expected_units") - F.coalesce("__landed", F.lit(0)))
+            .filter(F.col("missing_units") > 0)
+            .select("config_id", "variable_id", "unit_level", "year", "expected_units", "missing_units"))
+
+
 def landing_entries(pages: DataFrame) -> DataFrame:
     """One audit entry per landing of a variable: batch is the date, status 'OK', rows its values.
 
@@ -166,6 +190,12 @@ def variable_freshness_job(spark: SparkSession, root: str) -> DataFrame:
     return variable_freshness(read_table(spark, root, "ingestion_config"), read_landing_docs(spark, root))
 
 
+def backfill_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the next ingestion must fetch."""
+    return backfill_plan(read_table(spark, root, "ingestion_config"), read_landing_docs(spark, root),
+                         read_table(spark, root, "admin_units"), dim_date(spark))
+
+
 def append_ingestion_log_job(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
     """Copy the log to a new table in the workspace, then append one entry per landing."""
     log_path = new_run_dir(spark, "ingestion_log")

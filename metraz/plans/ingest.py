@@ -118,10 +118,13 @@ def write_observations(panel: DataFrame, target: str) -> DataFrame:
 
 def refresh_observations(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Check statuses, build the observation panel and write it to ``target``."""
-    pages = read_landing_docs(spark, root)
-    statuses = read_table(spark, root, "quality_attribute")
-    config = read_table(spark, root, "ingestion_config")
-    panel = checked_observation_panel(pages, statuses, config)
+    return refresh_from_pages(spark, read_landing_docs(spark, root), root, target)
+
+
+def refresh_from_pages(spark: SparkSession, pages: DataFrame, root: str, target: str | None = None) -> DataFrame:
+    """The refresh from landed pages of any source, such as raw JSON files, with the lookups in ``root``."""
+    panel = checked_observation_panel(pages, read_table(spark, root, "quality_attribute"),
+                                      read_table(spark, root, "ingestion_config"))
     return write_observations(panel, target or new_run_dir(spark, "observations"))
 
 

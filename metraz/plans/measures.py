@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metraz.functions.constants import TOTAL
-from metraz.functions.expressions import safe_divide, single_value, small_sample_flag
-from metraz.operators.quantiles import null_safe_join, zero_filled_median
+from metraz.functions.expressions import growth, safe_divide, single_value, small_sample_flag, year_of_date_sk
+from metraz.operators.quantiles import median_of_counts, null_safe_join, zero_filled_median
+from metraz.plans.analytics import base_by, calendar_years, county_year_panel, prior, with_credit, years_of_work
 from metraz.plans.star import Star, open_star
 from metraz.plans.territory import current_territory
 
@@ -201,6 +202,78 @@ def _national_sales(star: Star, by: list[str], scoped: dict[str, list]) -> DataF
     return cells.groupBy(*non_territory).agg(F.sum("dwellings_sold").alias("__national_sold"))
 
 
+def _in_levels(counties: DataFrame) -> DataFrame:
+    """Every row once per territorial level, with ``level`` and the ``code`` it has there."""
+    codes = [("country", F.lit(None).cast("string")), ("voivodeship", F.col("voivodeship")),
+             ("subregion", F.col("subregion_code")), ("county", F.col("teryt_code"))]
+    return counties.select("*", F.inline(F.array(*[F.struct(F.lit(n).alias("level"), c.alias("code")) for n, c in codes])))
+
+
+def measures_by_territory(star: Star) -> DataFrame:
+    """Price, sales and affordability at every territorial level, per year, market and dwelling size.
+
+    Counties without a price count as 0 in a level's median. They are counted,
+    not written out, so work grows with the facts and the result alone. Salary
+    ignores market and size.
+    """
+    scope, member = ["level", "code"], ["market_type", "size_range"]
+    cell = [*scope, "year", *member]
+    counties = _in_levels(current_territory(star.dim_territory)
+                          .select("territory_sk", "teryt_code", "voivodeship", "subregion_code"))
+    years = F.broadcast(calendar_years(star))
+    grid = (counties.groupBy(*scope).agg(F.count(F.lit(1)).alias("counties")).crossJoin(years)
+            .crossJoin(F.broadcast(star.dim_market_type.select("market_type")))
+            .crossJoin(F.broadcast(star.dim_size_range.select("size_range"))))
+    facts = (star.fact_market.withColumn("year", year_of_date_sk("date_sk")).join(years, "year")
+             .join(F.broadcast(star.dim_market_type), "market_type_sk")
+             .join(F.broadcast(star.dim_size_range.select("size_range_sk", "size_range")), "size_range_sk")
+             .select("territory_sk", "year", *member, F.col("median_price_sqm").cast("double").alias("price"), "dwellings_sold")
+             .join(counties, "territory_sk"))
+    by_price = facts.groupBy(*cell, "price").agg(F.count("price").alias("n"), F.sum("dwellings_sold").alias("sold"))
+    totals = by_price.groupBy(*cell).agg(F.sum("n").alias("priced"), F.sum("sold").alias("dwellings_sold"))
+    rows = null_safe_join(grid, totals, cell, "left")
+    missing = rows.select(*cell, F.lit(0.0).alias("price"), (F.col("counties") - F.coalesce("priced", F.lit(0))).alias("n"),
+                          F.lit(0).cast("long").alias("known"))
+    medians = median_of_counts(by_price.select(*cell, "price", "n", F.col("n").alias("known")).unionByName(missing),
+                               cell, "price", "price_sqm")
+    salaries = (star.fact_context.withColumn("year", year_of_date_sk("date_sk")).join(counties, "territory_sk")
+                .groupBy(*scope, "year").agg(F.avg(F.col("avg_gross_salary").cast("double")).alias("gross_salary")))
+    out = null_safe_join(null_safe_join(rows, medians, cell, "left"), salaries, [*scope, "year"], "left")
+    net = F.col("gross_salary") * F.col("net_to_gross")
+    out = with_credit(out, star).withColumn("sqm_per_monthly_salary", safe_divide(net, "price_sqm"))
+    series = [*scope, *member]
+    out = base_by(prior(prior(out, series, "price_sqm", "price_py"), series, "dwellings_sold", "sold_py"),
+                  series, "price_sqm", "price_base").checkpoint()
+    # One row per year, market and size.
+    country = F.broadcast(out.filter("level = 'country'").select(
+        "year", *member, F.col("dwellings_sold").alias("all_sold"), F.col("sqm_per_monthly_salary").alias("all_sqm")))
+    return out.join(country, ["year", *member]).select(
+        *cell, "price_sqm", growth("price_sqm", "price_py").alias("price_yoy_pct"),
+        growth("price_sqm", "price_base").alias("price_since_2010_pct"),
+        "dwellings_sold", growth("dwellings_sold", "sold_py").alias("sales_yoy_pct"),
+        safe_divide("dwellings_sold", "all_sold").alias("national_share_pct"),
+        "gross_salary", "sqm_per_monthly_salary", years_of_work(F.col("price_sqm"), net).alias("years_of_work"),
+        (F.lit(100.0) * safe_divide("sqm_per_monthly_salary", "all_sqm")).alias("affordability_index"))
+
+
+def region_totals_as_was(star: Star) -> DataFrame:
+    """Sales and population per voivodeship and subregion as counties were classified at the end of each year.
+
+    Facts carry today's classification; each county's figures move to the
+    version that was valid on 31 December. Counties without one form a group
+    of nulls, so the totals of a year stay complete.
+    """
+    place = ["voivodeship", "subregion_code", "subregion_name"]
+    versions = star.dim_territory.select(F.col("teryt_code").alias("__code"), *place, "valid_from", "valid_to")
+    panel = county_year_panel(star).select("teryt_code", "year", "dwellings_sold", "population")
+    day = F.make_date("year", F.lit(12), F.lit(31))
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    return (panel.join(versions, (F.col("teryt_code") == F.col("__code")) & valid, "left")
+            .groupBy("year", *place)
+            .agg(F.count(F.lit(1)).alias("counties"), F.sum("dwellings_sold").alias("dwellings_sold"),
+                 F.sum("population").alias("population")))
+
+
 # Jobs over the source tables: each opens the star refreshed from ``root``.
 
 def subregion_year_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -211,3 +284,13 @@ def subregion_year_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def county_type_year_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """City against rural counties per year: headline measures at total market and size."""
     return measures_at(open_star(spark, root), ["county_type", "year"])
+
+
+def measures_by_territory_job(spark: SparkSession, root: str) -> DataFrame:
+    """Country, voivodeships, subregions and counties side by side."""
+    return measures_by_territory(open_star(spark, root))
+
+
+def region_totals_as_was_job(spark: SparkSession, root: str) -> DataFrame:
+    """Regional totals under each year's own classification."""
+    return region_totals_as_was(open_star(spark, root))

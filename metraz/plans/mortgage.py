@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metraz.functions.constants import DEFAULT_FLOOR_AREA, DEFAULT_LOAN_YEARS, DEFAULT_RATE, DEFAULT_REPORT_YEAR
+from metraz.functions.constants import (
+    DEFAULT_FLOOR_AREA,
+    DEFAULT_LOAN_YEARS,
+    DEFAULT_RATE,
+    DEFAULT_REPORT_YEAR,
+    PTI_HIGH,
+    PTI_MID,
+)
 from metraz.functions.expressions import monthly_payment, pti_colour, safe_divide
 from metraz.operators.sizing import broadcast_if_small
-from metraz.plans.analytics import county_year_panel, with_credit
-from metraz.plans.dimensions import axis_rate, scenario_grid
+from metraz.plans.analytics import calendar_years, county_year_panel, with_credit
+from metraz.plans.dimensions import axis_rate, param_rate, scenario_grid
 from metraz.plans.star import Star, open_star
 
 BURDEN_COLUMNS = ["property_price", "loan_amount", "monthly_payment", "payment_to_income", "pti_colour"]
@@ -88,6 +95,28 @@ def payment_rate_curve(star: Star, year: int = DEFAULT_REPORT_YEAR) -> DataFrame
                                         F.lit(DEFAULT_LOAN_YEARS)).alias("monthly_payment"))
 
 
+def rate_stress_test(star: Star) -> DataFrame:
+    """Per year and base rate: counties by mortgage burden of the default loan, and the people in the hardest hit.
+
+    Bands follow the payment-to-income ratio: high above 0.50, medium above
+    0.35, low below. Counties without a ratio are unscored.
+    """
+    rates = F.broadcast(param_rate(star.fact_market.sparkSession).select("rate"))
+    p = with_credit(county_year_panel(star).select("year", "price", "gross_salary", "population"), star).crossJoin(rates)
+    ratio = F.col("payment_to_income")
+    scored = mortgage_burden_columns(p, F.col("rate"), F.col("min_down_payment"), F.lit(DEFAULT_LOAN_YEARS),
+                                     F.lit(DEFAULT_FLOOR_AREA))
+    bands = scored.groupBy("year", "rate").agg(
+        F.count_if(ratio > PTI_HIGH).alias("high_counties"),
+        F.count_if((ratio > PTI_MID) & (ratio <= PTI_HIGH)).alias("medium_counties"),
+        F.count_if(ratio <= PTI_MID).alias("low_counties"),
+        F.count_if(ratio.isNull()).alias("unscored_counties"),
+        F.sum(F.when(ratio > PTI_HIGH, F.col("population"))).alias("high_population"))
+    counts = [c for c in bands.columns if c not in ("year", "rate")]
+    return (calendar_years(star).crossJoin(rates).join(bands, ["year", "rate"], "left").fillna(0, counts)
+            .select("year", "rate", *counts))
+
+
 # Jobs over the source tables: each opens the star refreshed from ``root``.
 
 def default_mortgage_burden_job(spark: SparkSession, root: str) -> DataFrame:
@@ -100,3 +129,7 @@ def mortgage_burden_job(spark: SparkSession, root: str, year: int = DEFAULT_REPO
 
 def payment_rate_curve_job(spark: SparkSession, root: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     return payment_rate_curve(open_star(spark, root), year)
+
+
+def rate_stress_test_job(spark: SparkSession, root: str) -> DataFrame:
+    return rate_stress_test(open_star(spark, root))

@@ -52,21 +52,22 @@ class Star:
         return replace(self, panel=panel)
 
 
-def refresh_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def refresh_star(spark: SparkSession, root: str, target: str | None = None, pages: DataFrame | None = None) -> DataFrame:
     """Run the whole refresh and write every table under ``target``.
 
     Order: observations (only after the status check passes, so a failed
     check writes nothing), then the territory history, the member
     dimensions and calendar, both facts and the credit parameters. Facts
     are computed from the written observations and dimensions, which cuts
-    the lineage between stages. Returns one row per written table with its
-    row count.
+    the lineage between stages. ``pages`` replaces the landed pages table,
+    for example by :func:`metraz.sources.landing.read_landing_json`. Returns
+    one row per written table with its row count.
     """
     base = target or new_run_dir(spark, "star")
     paths = {name: f"{base}/{name}" for name in TABLES}
     variables = read_table(spark, root, "variable_catalog")
 
-    panel = checked_observation_panel(read_landing_docs(spark, root),
+    panel = checked_observation_panel(pages if pages is not None else read_landing_docs(spark, root),
                                       read_table(spark, root, "quality_attribute"),
                                       read_table(spark, root, "ingestion_config"))
     observations = write_observations(panel, paths["observations"])

@@ -27,7 +27,8 @@ def read_landing_json(spark: SparkSession, root: str) -> DataFrame:
     Each file holds one JSON document (pretty-printed or not); other fields
     are ignored. A malformed file fails the read instead of silently giving
     no rows. ``ingestion_date`` and ``variable_id`` come from the folder
-    names; ``doc_id`` is a hash of the file path and ``page`` is 0.
+    names. A file name like ``page-3_doc-77.json`` gives ``page`` and
+    ``doc_id``; without them the page is 0 and the id a hash of the path.
     """
     raw = (spark.read
            .schema(T.StructType([*PAGE_SCHEMA.fields,
@@ -37,8 +38,13 @@ def read_landing_json(spark: SparkSession, root: str) -> DataFrame:
            .option("mode", "FAILFAST")
            .option("basePath", root)
            .json(f"{root.rstrip('/')}/ingestion_date=*/variable_id=*/*.json"))
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+
+    def number(label: str) -> F.Column:
+        return F.regexp_extract(name, rf"(?:^|_){label}-(-?\d+)", 1)
+
     return raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+        F.coalesce(number("doc").try_cast("long"), F.xxhash64(path)).alias("doc_id"),
         "ingestion_date", "variable_id",
-        F.lit(0).alias("page"),
+        F.coalesce(number("page").try_cast("int"), F.lit(0)).alias("page"),
         "results")

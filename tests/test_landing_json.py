@@ -57,3 +57,10 @@ def test_truncated_page_fails_the_read(spark):
     _write(root, "2020-02-03", 731111, _doc(county(1), [(2019, 1.0, 1)])[:-7])  # deliberately cut short
     with pytest.raises((PySparkException, Py4JJavaError)):
         flatten_pages(read_landing_json(spark, root)).collect()
+
+
+def test_page_and_document_come_from_the_file_name(spark):
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    _write(root, "2020-01-06", 731111, _doc(county(1), [(2018, 4000.0, 1)]), "page-0_doc-71.json")
+    _write(root, "2020-01-06", 731111, _doc(county(2), [(2018, 5000.0, 1)]), "page-1_doc-72.json")
+    assert sorted((r["doc_id"], r["page"]) for r in read_landing_json(spark, root).collect()) == [(71, 0), (72, 1)]
