@@ -1,11 +1,10 @@
 """Incremental observation refresh: landed pages stream in, the panel stays current.
 
-Each micro-batch is reduced to its newest landing per key, then merged
-into the stored panel with the same newest-wins rule. Only the variable
-partitions that the batch touches are read and rewritten. Because the
-merge is idempotent, replaying a micro-batch after a failure gives the
-same panel, so Structured Streaming's checkpoint yields exactly-once
-results. There is no watermark: any past year can still be revised.
+Each micro-batch is reduced to its newest landing per key and stored (see
+:mod:`metraz.streaming.state`); readers apply the same newest-wins rule to
+all batches. It doesn't depend on their order, so replays after a failure and
+late files give the panel of the batch refresh. There is no watermark: any
+past year can still be revised.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metraz.operators.revision import latest_revision
-from metraz.operators.sizing import broadcast_if_small
 from metraz.plans.ingest import OBSERVATION_COLUMNS, assert_known_statuses, observation_panel
 from metraz.sources.schemas import LANDING_DOCS
-from metraz.sources.tables import exists, new_run_dir, read_table, stream_path, workspace_dir
+from metraz.sources.tables import new_run_dir, read_table, stream_path
+from metraz.streaming.state import check_owner, stored_rows, write_batch
 
 KEY = ["teryt_code", "year", "variable_id"]
 
@@ -32,54 +31,38 @@ def stored_newest_first() -> list:
             F.col("unit_name").desc_nulls_last()]
 
 
-def read_pages_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed pages as a stream, files taken in storage order."""
-    return (spark.readStream.schema(LANDING_DOCS)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
+def newest_observations(stored: DataFrame) -> DataFrame:
+    """The newest landing of each key among stored rows."""
+    return latest_revision(stored, KEY, stored_newest_first())
 
 
-def merge_into_panel(spark: SparkSession, batch_panel: DataFrame, panel_path: str) -> DataFrame:
-    """Upsert a batch's newest rows into the panel at ``panel_path``; return the touched partitions.
+def read_pages_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed pages as a stream; a micro-batch takes all new files, or at most ``files_per_trigger``."""
+    reader = spark.readStream.schema(LANDING_DOCS)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
-    Reads only the batch's variable partitions, keeps the newest row per
-    key, materialises the result (cutting lineage to the files about to be
-    replaced) and overwrites just those partitions.
-    """
-    batch_panel = batch_panel.select(*OBSERVATION_COLUMNS)
-    if not exists(spark, panel_path):
-        merged = batch_panel
-    else:
-        touched = broadcast_if_small(batch_panel.select("variable_id").distinct())
-        current = (spark.read.parquet(panel_path).select(*OBSERVATION_COLUMNS)
-                   .join(touched, "variable_id", "left_semi"))
-        merged = latest_revision(current.unionByName(batch_panel), KEY, stored_newest_first())
-    # One writer task per variable: a variable's panel holds one row per
-    # territory and year, however often it was landed, so it stays bounded.
-    merged = merged.repartition("variable_id").checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("variable_id").parquet(panel_path))
-    return merged
-
-
-def apply_landing_batch(spark: SparkSession, pages: DataFrame, statuses: DataFrame, config: DataFrame,
-                        panel_path: str) -> DataFrame | None:
-    """Check one micro-batch of pages and merge it; stops (raises) on an unknown status."""
-    if pages.isEmpty():
-        return None
+
+def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
+    """The current observation panel of the stream that writes to ``panel_path``."""
+    return newest_observations(stored_rows(spark, panel_path)).select(*OBSERVATION_COLUMNS)
+
+
+def apply_landing_batch(pages: DataFrame, statuses: DataFrame, config: DataFrame, panel_path: str, batch: int) -> None:
+    """Check one micro-batch of pages and store it; stops (raises) on an unknown status."""
     assert_known_statuses(pages, statuses)
-    batch_panel = observation_panel(pages, statuses, config)
-    return merge_into_panel(spark, batch_panel, panel_path)
+    write_batch(observation_panel(pages, statuses, config), panel_path, batch, newest_observations)
 
 
 def start_landing_observations(spark: SparkSession, source: str, statuses: DataFrame, config: DataFrame,
-                               panel_path: str, checkpoint: str, files_per_trigger: int = 1,
+                               panel_path: str, checkpoint: str, files_per_trigger: int | None = None,
                                available_now: bool = True):
     """Start the stream that keeps the observation panel at ``panel_path`` current."""
-    workspace_dir(spark)
+    check_owner(spark, panel_path, checkpoint)
 
-    def step(pages: DataFrame, _batch_id: int) -> None:
-        apply_landing_batch(spark, pages, statuses, config, panel_path)
+    def step(pages: DataFrame, batch: int) -> None:
+        apply_landing_batch(pages, statuses, config, panel_path, batch)
 
     writer = (read_pages_stream(spark, source, files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint)
@@ -89,13 +72,13 @@ def start_landing_observations(spark: SparkSession, source: str, statuses: DataF
 
 
 def stream_landing_observations(spark: SparkSession, source: str, statuses: DataFrame, config: DataFrame,
-                                panel_path: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                                panel_path: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Consume every landed file available now and return the maintained panel."""
     query = start_landing_observations(spark, source, statuses, config, panel_path, checkpoint, files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(panel_path).select(*OBSERVATION_COLUMNS)
+    return read_panel(spark, panel_path)
 
 
 def stream_landing_observations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Incremental market fact: re-pivot only the cells whose observations changed.
 
-Each micro-batch of landed pages is merged into the observation panel
-(see :mod:`metraz.streaming.landing`). The fact cells (territory, year,
-market, size) that the batch's keys map to are then recomputed from the
-updated panel and upserted into the fact, which is partitioned by year
-so only the touched years are rewritten. Territory history and member
+Each micro-batch of landed pages is added to the observation panel (see
+:mod:`metraz.streaming.landing`). The fact cells (territory, year, market,
+size) that the batch's keys map to are then computed again from the updated
+panel and stored; of each cell the latest batch counts. Territory history and member
 dimensions are static inputs of the stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metraz.functions.expressions import date_sk_of_year
 from metraz.operators.quantiles import null_safe_join
 from metraz.functions.constants import MARKET_CATEGORIES
 from metraz.operators.sizing import broadcast_if_small
@@ -20,66 +20,64 @@ from metraz.plans.dimensions import dim_market_type, dim_size_range
 from metraz.plans.facts import FACT_MARKET_COLUMNS, load_fact_market
 from metraz.plans.ingest import OBSERVATION_COLUMNS, assert_known_statuses, observation_panel
 from metraz.plans.territory import current_territory, territory_history
-from metraz.sources.tables import exists, new_run_dir, overwrite_table, read_table, stream_path, workspace_dir
-from metraz.streaming.landing import merge_into_panel, read_pages_stream
+from metraz.sources.tables import new_run_dir, overwrite_table, read_table, stream_path, workspace_dir
+from metraz.streaming.landing import newest_observations, read_pages_stream
+from metraz.streaming.state import check_owner, stored_rows, write_batch
 
 FACT_KEY = ["territory_sk", "date_sk", "market_type_sk", "size_range_sk"]
 
 
+def newest_cells(stored: DataFrame) -> DataFrame:
+    """The cells as last computed. Unreadable years share a key without date, so a key can have several rows."""
+    last = F.max("batch").over(Window.partitionBy(*FACT_KEY))
+    return stored.withColumn("__last", last).filter(F.col("batch") == F.col("__last")).drop("__last")
+
+
 def changed_cell_keys(batch_panel: DataFrame, variables: DataFrame) -> DataFrame:
-    """(teryt_code, year, market label, size label) of the market observations a batch touched."""
+    """(teryt_code, date key, market label, size label) of the market observations a batch touched."""
     v = broadcast_if_small(variables.filter(F.col("category").isin(*MARKET_CATEGORIES))
                            .select("variable_id", "dimension_1", "dimension_2"))
-    return batch_panel.select("teryt_code", "year", "variable_id").join(v, "variable_id") \
-        .select("teryt_code", "year", "dimension_1", "dimension_2").distinct()
+    return (batch_panel.select("teryt_code", date_sk_of_year("year").alias("date_sk"), "variable_id").join(v, "variable_id")
+            .select("teryt_code", "date_sk", "dimension_1", "dimension_2").distinct())
 
 
-def upsert_fact_cells(spark: SparkSession, cells: DataFrame, fact_path: str) -> None:
-    """Replace the given cells in the fact at ``fact_path``, rewriting only their years."""
-    cells = cells.select(*FACT_MARKET_COLUMNS)
-    if exists(spark, fact_path):
-        years = broadcast_if_small(cells.select("date_sk").distinct())
-        # A cell of an unreadable year has no date key, but still replaces its earlier state.
-        current = null_safe_join(spark.read.parquet(fact_path).select(*FACT_MARKET_COLUMNS), years, ["date_sk"], "left_semi")
-        kept = null_safe_join(current, cells.select(*FACT_KEY), FACT_KEY, "left_anti")
-        cells = kept.unionByName(cells)
-    # One writer task per year: a year holds one row per territory and cell.
-    cells = cells.repartition("date_sk").checkpoint(eager=True)
-    (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date_sk").parquet(fact_path))
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The current market fact of the stream that writes to ``fact_path``."""
+    return newest_cells(stored_rows(spark, fact_path)).select(*FACT_MARKET_COLUMNS)
 
 
 def apply_market_batch(spark: SparkSession, pages: DataFrame, statuses: DataFrame, config: DataFrame,
                        variables: DataFrame, territory: DataFrame, markets: DataFrame, sizes: DataFrame,
-                       panel_path: str, fact_path: str) -> None:
-    """Merge one micro-batch into the panel, then re-pivot and upsert the cells it changed."""
-    if pages.isEmpty():
-        return
+                       panel_path: str, fact_path: str, batch: int) -> None:
+    """Add one micro-batch to the panel, then re-pivot and store the cells it changed."""
     assert_known_statuses(pages, statuses)
     batch_panel = observation_panel(pages, statuses, config).checkpoint(eager=True)
-    merge_into_panel(spark, batch_panel, panel_path)
+    write_batch(batch_panel, panel_path, batch, newest_observations)
     changed = changed_cell_keys(batch_panel, variables)
     v = variables.filter(F.col("category").isin(*MARKET_CATEGORIES)).select("variable_id", "dimension_1",
                                                                             "dimension_2")
-    stored = spark.read.parquet(panel_path).select(*OBSERVATION_COLUMNS).join(broadcast_if_small(v), "variable_id")
-    affected = (null_safe_join(stored, changed, ["teryt_code", "year", "dimension_1", "dimension_2"], "left_semi")
-                .select(*OBSERVATION_COLUMNS))
+    stored = (stored_rows(spark, panel_path).withColumn("date_sk", date_sk_of_year("year"))
+              .join(broadcast_if_small(v), "variable_id"))
+    affected = null_safe_join(stored, changed, ["teryt_code", "date_sk", "dimension_1", "dimension_2"], "left_semi")
+    affected = newest_observations(affected).select(*OBSERVATION_COLUMNS)
     cells = load_fact_market(affected, variables, current_territory(territory), markets, sizes)
-    upsert_fact_cells(spark, cells, fact_path)
+    write_batch(cells, fact_path, batch, newest_cells)
 
 
 def start_market_fact(spark: SparkSession, source: str, statuses: DataFrame, config: DataFrame,
                       variables: DataFrame, territory: DataFrame, panel_path: str, fact_path: str,
-                      checkpoint: str, files_per_trigger: int = 1, available_now: bool = True):
+                      checkpoint: str, files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream that keeps the market fact at ``fact_path`` current."""
+    check_owner(spark, panel_path, checkpoint)
+    check_owner(spark, fact_path, checkpoint)
     base = new_run_dir(spark, "stream-fact-dims")
     markets = overwrite_table(dim_market_type(variables), f"{base}/dim_market_type")
     sizes = overwrite_table(dim_size_range(variables), f"{base}/dim_size_range")
     workspace_dir(spark)
 
-    def step(pages: DataFrame, _batch_id: int) -> None:
+    def step(pages: DataFrame, batch: int) -> None:
         apply_market_batch(spark, pages, statuses, config, variables, territory, markets, sizes,
-                           panel_path, fact_path)
+                           panel_path, fact_path, batch)
 
     writer = (read_pages_stream(spark, source, files_per_trigger).writeStream
               .option("checkpointLocation", checkpoint)
@@ -90,14 +88,14 @@ def start_market_fact(spark: SparkSession, source: str, statuses: DataFrame, con
 
 def stream_market_fact(spark: SparkSession, source: str, statuses: DataFrame, config: DataFrame,
                        variables: DataFrame, territory: DataFrame, panel_path: str, fact_path: str,
-                       checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                       checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Consume every landed file available now and return the maintained market fact."""
     query = start_market_fact(spark, source, statuses, config, variables, territory, panel_path, fact_path,
                               checkpoint, files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(fact_path).select(*FACT_MARKET_COLUMNS)
+    return read_fact(spark, fact_path)
 
 
 def stream_market_fact_job(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.utils import StreamingQueryException
 
@@ -16,7 +17,8 @@ from metraz.sources.landing import read_landing_docs
 from metraz.sources.schemas import LANDING_DOCS
 from metraz.sources.tables import read_table
 from metraz.streaming.batch_summary import stream_batch_summary
-from metraz.streaming.landing import stream_landing_observations
+from metraz.streaming.landing import read_panel, stream_landing_observations
+from metraz.streaming import state
 from metraz.streaming.market_fact import stream_market_fact
 
 
@@ -116,5 +118,49 @@ def test_unknown_status_stops_the_stream_before_its_batch(spark):
     spark.createDataFrame(bad, LANDING_DOCS).coalesce(1).write.mode("append").parquet(f"{src}/a")
     with pytest.raises(StreamingQueryException, match="999"):
         stream_landing_observations(spark, f"{src}/a", statuses, config, f"{run}/panel", f"{run}/ck")
-    kept = spark.read.parquet(f"{run}/panel").collect()
+    kept = read_panel(spark, f"{run}/panel").collect()
     assert [r["val"] for r in kept] == [5000.0]
+
+
+@pytest.mark.parametrize("stopped_at", ["panel/batch=0", "fact/batch=0", "fact/batch=2", "fact/snapshots/batch=1"])
+def test_market_stream_goes_on_after_an_interrupted_write(spark, monkeypatch, stopped_at):
+    """A stop while a batch is being written leaves a folder without success marker; a restart writes it again."""
+    monkeypatch.setattr(state, "SNAPSHOT_EVERY", 2)
+    pages = [page(i, D(2020, 1, 6 + i), variable, [(county(1), "Alfa", [(2018, value, 1), ("999999", 1.0, 1), ("n/a", 2.0, 1)])])
+             for i, (variable, value) in enumerate([(731111, 5000.0), (734111, 70.0), (731111, 5100.0), (732111, 4900.0)])]
+    root = write_tables(spark, {"landing_docs": pages})
+    tables = [read_table(spark, root, t) for t in ("quality_attribute", "ingestion_config", "variable_catalog")]
+    history = territory.territory_history(read_table(spark, root, "admin_units")).checkpoint(eager=True)
+    _, parts = _stage(spark, read_landing_docs(spark, root), 4)
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    parquet = DataFrameWriter.parquet
+
+    def stops(self, path, *args, **kwargs):
+        if path == f"{run}/{stopped_at}":
+            parquet(self, path, *args, **kwargs)
+            os.remove(f"{path}/_SUCCESS")
+            raise RuntimeError("stopped")
+        return parquet(self, path, *args, **kwargs)
+
+    def consume():
+        return stream_market_fact(spark, _source, *tables, history, f"{run}/panel", f"{run}/fact", f"{run}/ck", files_per_trigger=1)
+
+    _source = _source_with(parts)
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        consume()
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    got = consume()
+    panel = ingest.observation_panel(read_landing_docs(spark, root), *tables[:2])
+    expected = facts.load_fact_market(panel, tables[2], territory.current_territory(history),
+                                      dimensions.dim_market_type(tables[2]), dimensions.dim_size_range(tables[2]))
+    assert_same_rows(got.columns, got.collect(), expected.columns, expected.collect())
+
+
+def test_new_checkpoint_cannot_take_over_a_table(spark):
+    root = write_tables(spark, {"landing_docs": [page(1, D(2020, 1, 6), 731111, [(county(1), "Alfa", [(2018, 5000.0, 1)])])]})
+    lookups = read_table(spark, root, "quality_attribute"), read_table(spark, root, "ingestion_config")
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stream_landing_observations(spark, f"{root}/landing_docs.parquet", *lookups, f"{run}/panel", f"{run}/ck")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        stream_landing_observations(spark, f"{root}/landing_docs.parquet", *lookups, f"{run}/panel", f"{run}/other")
