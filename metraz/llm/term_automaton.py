@@ -76,7 +76,12 @@ class TermAutomaton:
             state = todo.pop(0)
             kind = accepts(state, False)
             row = [0, 3 if state == start else kind]
+            # All letters that no place goes on with lead where a letter of no term leads.
+            ahead = {c for node, _ in state for c in children[node]}
             for letter in [None, *self.letters]:
+                if letter is not None and letter not in ahead:
+                    row.append(row[_OTHER])
+                    continue
                 places = []
                 for node, spent in state:
                     places.append((node, spent + 1))
@@ -97,7 +102,7 @@ class TermAutomaton:
             rows.append(row)
             kinds.append(kind)
         self.table, self.kinds = np.array(rows, np.int32), np.array(kinds, np.int8)
-        self.classes = np.full(0x110000, _OTHER, np.uint8)
+        self.classes = np.full(0x110000, _OTHER, np.uint16)
         for c in range(0x3000):
             if not chr(c).isalnum():
                 self.classes[c] = _MARK

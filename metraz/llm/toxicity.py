@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from metraz.llm.batches import SLICE_BYTES, cut_lineage, read, text_slices
 from metraz.llm.term_automaton import EXACT, MISSPELLED, Term, TermAutomaton
 
-_LETTERS = regex.compile(r"\p{L}{3,}")
+#: Scripts that put no spaces between words, and the letters that a word has in them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_UNSPACED_RUN = regex.compile(rf"(?:(?=\p{{L}}){_UNSPACED}){{2,}}")
+UNSPACED_LETTERS = (2, 3, 4)
 _QUOTES = '["“”„‟«»「」]'
 #: Words to each side of a hit that tell whether it is quoted or part of abuse.
 CONTEXT = 8
@@ -24,18 +27,29 @@ LEAST_SURPRISE = 9.0
 STEM_LETTERS = (4, 5, 6, 7)
 
 
+def runs(texts: pa.Array, between: str = r"\P{L}+") -> tuple[pa.Array, np.ndarray]:
+    """The runs of letters in lower case, and for each the number of its text."""
+    lists = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), between)
+    return lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+
+
 def term_counts(labelled: DataFrame) -> DataFrame:
     """Toxic and clean texts that hold each word or stem: ``term``, ``stem``, ``toxic``, ``clean``.
 
-    ``labelled`` has columns ``text`` and ``toxic``.
+    ``labelled`` has columns ``text`` and ``toxic``. In scripts without spaces
+    every few letters in a row count as a word.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             counts: dict[tuple[str, bool], list[int]] = {}
-            for text, toxic in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
-                words = set(_LETTERS.findall((text or "").lower()))
+            letters, owner = runs(part["text"])
+            letters, ends = letters.to_pylist(), np.searchsorted(owner, np.arange(part.num_rows + 1))
+            for i, toxic in enumerate(part["toxic"].to_pylist()):
+                words = {w for w in letters[ends[i]:ends[i + 1]] if len(w) > 2}
                 stems = {(w[:n], True) for w in words for n in STEM_LETTERS if len(w) > n}
+                for run in _UNSPACED_RUN.findall(part["text"][i].as_py() or ""):
+                    words.update(run[j:j + n] for n in UNSPACED_LETTERS for j in range(len(run) - n + 1))
                 for term in stems.union((w, False) for w in words):
                     counts.setdefault(term, [0, 0])[0 if toxic else 1] += 1
             columns = [[t for t, _ in counts], [s for _, s in counts],
@@ -77,29 +91,59 @@ def learn_terms(labelled: DataFrame, most: int = 150) -> list[Term]:
     return list(chosen)
 
 
-def hit_features(automaton: TermAutomaton, texts: pa.Array) -> np.ndarray:
+def set_apart(terms: list[Term]) -> str:
+    """Pattern of the terms in scripts without spaces, longest first; empty if there are none."""
+    words = [t.text for t in terms if not t.stem and _UNSPACED_RUN.fullmatch(t.text)]
+    return "|".join(sorted(words, key=lambda w: (-len(w), w)))
+
+
+def count_hits(automaton: TermAutomaton, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hits as written and misspelled hits in each token, which can hold several words (``well...you/they``).
+
+    Words are runs of letters. A run with digits is also tried as one word, as
+    digits can stand for letters.
+    """
+    words, owner = runs(tokens, r"[^\p{L}\p{N}]+")
+    kind = automaton.match(words)
+    exact, misspelled = (kind == EXACT).astype(np.int64), (kind == MISSPELLED).astype(np.int64)
+    mixed = np.flatnonzero(pc.match_substring_regex(words, r"\p{L}\p{N}|\p{N}\p{L}").to_numpy(zero_copy_only=False))
+    if mixed.size:
+        parts, run = runs(words.take(pa.array(mixed)))
+        kind = automaton.match(parts)
+        written, near = (np.bincount(run[kind == k], minlength=mixed.size) for k in (EXACT, MISSPELLED))
+        misspelled[mixed] = np.where(written > 0, near, np.maximum(near, misspelled[mixed]))
+        exact[mixed] = np.maximum(written, exact[mixed])
+    return tuple(np.bincount(owner, n, len(tokens)).astype(np.int64) for n in (exact, misspelled))
+
+
+def hit_features(automaton: TermAutomaton, texts: pa.Array, apart: str = "") -> np.ndarray:
     """Per text: hits as written, misspelled hits, hits close to another one, and quoted hits (as log(1 + n)).
 
     A hit is quoted if quotation marks stand within ``CONTEXT`` words both
-    before and after it; quoted hits count nowhere else.
+    before and after it; quoted hits count nowhere else. What the pattern
+    ``apart`` finds counts as a word of its own.
     """
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    texts = pc.fill_null(texts, "")
+    if apart:
+        texts = pc.replace_substring_regex(texts, f"({apart})", r" \1 ")
+    lists = pc.ascii_split_whitespace(texts)
     sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     words = lists.flatten().dictionary_encode()
     codes = words.indices.to_numpy()
-    kind = automaton.match(pc.utf8_lower(words.dictionary))[codes]
+    exact, misspelled = (n[codes] for n in count_hits(automaton, words.dictionary))
     marks = pc.match_substring_regex(words.dictionary, _QUOTES).to_numpy(zero_copy_only=False)[codes]
-    hit = np.flatnonzero(kind)
+    hit = np.flatnonzero(exact + misspelled)
     ends = np.cumsum(sizes)
     owner = np.searchsorted(ends, hit, side="right")
     low = np.maximum(hit - CONTEXT, (ends - sizes)[owner])
     high = np.minimum(hit + CONTEXT + 1, ends[owner])
-    quotes, hits = (np.concatenate([[0], np.cumsum(x)]) for x in (marks, kind > 0))
+    quotes, hits = (np.concatenate([[0], np.cumsum(x)]) for x in (marks, exact + misspelled))
     quoted = (quotes[hit + 1] > quotes[low]) & (quotes[high] > quotes[hit])
     near = hits[high] - hits[low] > 1
-    kind = kind[hit]
-    groups = [(kind == EXACT) & ~quoted, (kind == MISSPELLED) & ~quoted, near & ~quoted, quoted]
-    return np.log1p(np.stack([np.bincount(owner[g], minlength=len(texts)) for g in groups], axis=1))
+    exact, misspelled = exact[hit], misspelled[hit]
+    both = exact + misspelled
+    groups = [exact * ~quoted, misspelled * ~quoted, both * (near & ~quoted), both * quoted]
+    return np.log1p(np.stack([np.bincount(owner, g, len(texts)) for g in groups], axis=1))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int = 50) -> np.ndarray:
@@ -139,10 +183,11 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
     if not terms:
         return F.lit(0.0)
     shared = docs.sparkSession.sparkContext.broadcast(TermAutomaton(terms))
+    apart = set_apart(terms)
 
     def features(texts: pa.Array) -> Iterator[np.ndarray]:
         for part in text_slices(iter([pa.record_batch([texts], ["text"])]), max_bytes=4 * SLICE_BYTES):
-            yield hit_features(shared.value, part["text"])
+            yield hit_features(shared.value, part["text"], apart)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -216,6 +216,26 @@ def test_term_automaton_allows_one_edit():
         EXACT, EXACT, EXACT, MISSPELLED, MISSPELLED, MISSPELLED, 0, EXACT, 0, EXACT, 0, 0, 0]
 
 
+def test_toxicity_reads_every_word_of_a_token(spark):
+    """Made-up texts; an invented word and an arbitrary pair of characters stand for abuse."""
+    import pyarrow as pa
+    tokens = ["hey,idiot", "you/idiot", "well...idiot", "idiot,idiot", "x/idi0t", "idiot2", "“idiot”", "plain,text", ""]
+    exact, misspelled = toxicity.count_hits(TermAutomaton([Term("idiot")]), pa.array(tokens))
+    assert exact.tolist() == [1, 1, 1, 2, 0, 1, 1, 0, 0] and misspelled.tolist() == [0, 0, 0, 0, 1, 0, 0, 0, 0]
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        toxic = i % 4 == 0
+        run = rng.choices("山川日月木火土金水石竹米糸貝車", k=30)
+        if toxic:
+            run.insert(rng.randrange(30), "它们")
+        plain = " ".join(rng.choices([f"word{j}" for j in range(80)], k=30))
+        rows.append((i, "".join(run) if i % 8 < 4 else plain + ",grumblefink" * toxic, int(toxic)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.toxicity_score(frame.drop("toxic"), frame.select("doc_id", "toxic"))
+    assert all((r["s"] >= toxicity.THRESHOLD) == bool(r["toxic"]) for r in frame.select("toxic", score.alias("s")).collect())
+
+
 def test_toxicity_learns_from_labels_and_spares_quotes(spark):
     """Made-up texts; one invented word stands for abuse."""
     rng = random.Random(4)
