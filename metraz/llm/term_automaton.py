@@ -16,15 +16,16 @@ _OTHER, _MARK = 0, 1
 
 @dataclass(frozen=True)
 class Term:
-    """A word, or the stem that words start with."""
+    """A word, or the stem that words start with; ``strict`` ones are only matched as written."""
 
     text: str
     stem: bool = False
+    strict: bool = False
 
     @property
     def edits(self) -> int:
         """Letters that may be wrong, missing or too many: one for words from five letters on."""
-        return int(not self.stem and len(self.text) >= 5)
+        return int(not self.stem and not self.strict and len(self.text) >= 5)
 
 
 class TermAutomaton:
@@ -32,10 +33,12 @@ class TermAutomaton:
 
     A state is a set of trie nodes with the edits spent on the way there. Words
     run through the table side by side, one letter at a time. Marks before a
-    word are skipped and marks after it end it.
+    word are skipped and marks after it end it. ``ordinary`` words are no
+    misspellings, however close to a term they are.
     """
 
-    def __init__(self, terms: Iterable[Term]):
+    def __init__(self, terms: Iterable[Term], ordinary: Iterable[str] = ()):
+        self.ordinary = pa.array(sorted(ordinary), pa.string())
         children: list[dict[str, int]] = [{}]
         ends: list[list[Term]] = [[]]
         allowed = [0]
@@ -122,4 +125,7 @@ class TermAutomaton:
             state[alive] = self.table[state[alive], data[begins[alive] + step]]
             step += 1
             alive = alive[(state[alive] > 2) & (lengths[alive] > step)]
-        return self.kinds[state]
+        kinds = self.kinds[state]
+        near = np.flatnonzero(kinds == MISSPELLED)
+        kinds[near[pc.is_in(words.take(pa.array(near)), self.ordinary).to_numpy(zero_copy_only=False)]] = 0
+        return kinds

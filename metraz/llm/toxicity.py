@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ THRESHOLD = 0.3
 #: Log likelihood ratio that a term needs; among very many rare words some fall into toxic texts alone by chance.
 LEAST_SURPRISE = 9.0
 STEM_LETTERS = (4, 5, 6, 7)
+#: Part of a hit that a misspelled one counts for, as a few are other words by chance.
+MISSPELLED_PART = 0.8
+#: A word close to a term is an ordinary one if more clean texts than this hold it.
+FEW_TEXTS = 2
+#: How many times as frequent in toxic texts a term must be as each chance misspelling in clean ones.
+SURE_SPELLING = 200
 
 
 def runs(texts: pa.Array, between: str = r"\P{L}+") -> tuple[pa.Array, np.ndarray]:
@@ -62,33 +69,55 @@ def term_counts(labelled: DataFrame) -> DataFrame:
             .groupBy("term", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def learn_terms(labelled: DataFrame, most: int = 150) -> list[Term]:
-    """The terms that set toxic texts apart most surely, at most ``most``.
+def learn_terms(labelled: DataFrame, most: int = 150) -> tuple[list[Term], list[str]]:
+    """The terms that set toxic texts apart most surely, and the ordinary words that look like misspelled terms.
 
     Terms are ranked by the likelihood ratio of their counts. They must occur
     in three toxic texts and be twenty times as frequent there as in clean ones.
-    Left out are terms that a chosen stem covers, and stems that only one
-    chosen term has.
+    At most ``most`` are chosen. Left out are terms that a chosen stem covers,
+    and stems that only one chosen term has. As stems are only matched as
+    written, up to ``most`` whole words that they cover stand beside them if
+    their misspellings can be told from other words.
     """
     total = {bool(r["toxic"]): r["n"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = total.get(True, 0), total.get(False, 0)
     if not toxic or not clean:
-        return []
+        return [], []
     share = toxic / (toxic + clean)
     surprise = F.col("toxic") * F.log(F.col("toxic") / ((F.col("toxic") + F.col("clean")) * share))
-    rows = (term_counts(labelled)
-            .filter((F.col("toxic") >= 3) & (F.col("toxic") * clean >= 20 * F.col("clean") * toxic))
+    counts = cut_lineage(term_counts(labelled))
+    telling = F.col("toxic") * clean >= 20 * F.col("clean") * toxic
+    rows = (counts.filter((F.col("toxic") >= 3) & telling)
             .withColumn("surprise", F.round(surprise, 6))
             .filter(F.col("surprise") >= LEAST_SURPRISE)
             .orderBy(F.desc("surprise"), F.desc(F.length("term")), "stem", "term").limit(20 * most).collect())
     chosen: dict[Term, int] = {}
+    beside: dict[Term, int] = {}
     for row in rows:
-        term = row["term"]
-        covered = any(term.startswith(t.text) if t.stem else term == t.text for t in chosen)
-        same = row["stem"] and any(t.text.startswith(term) and n == row["toxic"] for t, n in chosen.items())
+        term = Term(row["term"], row["stem"])
+        covered = any(term.text.startswith(t.text) if t.stem else term.text == t.text for t in chosen)
+        same = term.stem and any(t.text.startswith(term.text) and n == row["toxic"] for t, n in chosen.items())
+        if covered and term.edits and len(beside) < most:
+            beside[term] = row["toxic"]
         if not covered and not same and len(chosen) < most:
-            chosen[Term(term, row["stem"])] = row["toxic"]
-    return list(chosen)
+            chosen[term] = row["toxic"]
+
+    automaton = TermAutomaton([*chosen, *beside])
+
+    @F.arrow_udf("boolean")
+    def misspelled(words: pa.Array) -> pa.Array:
+        return pa.array(automaton.match(words) == MISSPELLED)
+
+    near = counts.filter(~F.col("stem") & (F.col("clean") > 0) & ~telling).filter(misspelled("term")).toPandas()
+    few = pa.array(near["term"][near["clean"] <= FEW_TEXTS], pa.string())
+
+    def unsure(term: Term, n: int) -> bool:
+        chance = np.count_nonzero(TermAutomaton([term]).match(few) == MISSPELLED)
+        return bool(chance * toxic * SURE_SPELLING > n * clean)
+
+    terms = [replace(t, strict=True) if t.edits and unsure(t, n) else t for t, n in chosen.items()]
+    return ([*terms, *(t for t, n in beside.items() if not unsure(t, n))],
+            near["term"][near["clean"] > FEW_TEXTS].tolist())
 
 
 def set_apart(terms: list[Term]) -> str:
@@ -117,11 +146,12 @@ def count_hits(automaton: TermAutomaton, tokens: pa.Array) -> tuple[np.ndarray,
 
 
 def hit_features(automaton: TermAutomaton, texts: pa.Array, apart: str = "") -> np.ndarray:
-    """Per text: hits as written, misspelled hits, hits close to another one, and quoted hits (as log(1 + n)).
+    """Per text: hits, hits close to another one, and quoted hits (as log(1 + n)).
 
     A hit is quoted if quotation marks stand within ``CONTEXT`` words both
-    before and after it; quoted hits count nowhere else. What the pattern
-    ``apart`` finds counts as a word of its own.
+    before and after it; quoted hits count nowhere else. A misspelled hit is
+    ``MISSPELLED_PART`` of one, so it speaks for abuse even if no text learned
+    from has any. What the pattern ``apart`` finds counts as a word of its own.
     """
     texts = pc.fill_null(texts, "")
     if apart:
@@ -140,9 +170,8 @@ def hit_features(automaton: TermAutomaton, texts: pa.Array, apart: str = "") ->
     quotes, hits = (np.concatenate([[0], np.cumsum(x)]) for x in (marks, exact + misspelled))
     quoted = (quotes[hit + 1] > quotes[low]) & (quotes[high] > quotes[hit])
     near = hits[high] - hits[low] > 1
-    exact, misspelled = exact[hit], misspelled[hit]
-    both = exact + misspelled
-    groups = [exact * ~quoted, misspelled * ~quoted, both * (near & ~quoted), both * quoted]
+    weight = exact[hit] + MISSPELLED_PART * misspelled[hit]
+    groups = [weight * ~quoted, weight * (near & ~quoted), weight * quoted]
     return np.log1p(np.stack([np.bincount(owner, g, len(texts)) for g in groups], axis=1))
 
 
@@ -179,10 +208,10 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
               .orderBy(F.xxhash64("__id"), "__id", "toxic").limit(sample_rows))
     labelled = cut_lineage(docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("text"))
                            .join(F.broadcast(picked), "__id").select("text", "toxic"))
-    terms = learn_terms(labelled)
+    terms, ordinary = learn_terms(labelled)
     if not terms:
         return F.lit(0.0)
-    shared = docs.sparkSession.sparkContext.broadcast(TermAutomaton(terms))
+    shared = docs.sparkSession.sparkContext.broadcast(TermAutomaton(terms, ordinary))
     apart = set_apart(terms)
 
     def features(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -191,15 +220,15 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, text_col: str = "text", i
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.concatenate([*features(batch["text"]), np.zeros((0, 4))])
-            yield pa.RecordBatch.from_arrays([*map(pa.array, x.T), batch["toxic"]], ["a", "b", "c", "d", "toxic"])
+            x = np.concatenate([*features(batch["text"]), np.zeros((0, 3))])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, x.T), batch["toxic"]], ["a", "b", "c", "toxic"])
 
-    rows = labelled.mapInArrow(measured, "a double, b double, c double, d double, toxic boolean").toPandas()
-    weights = fit_logistic(rows[["a", "b", "c", "d"]].to_numpy(), rows["toxic"].to_numpy(float))
+    rows = labelled.mapInArrow(measured, "a double, b double, c double, toxic boolean").toPandas()
+    weights = fit_logistic(rows[["a", "b", "c"]].to_numpy(), rows["toxic"].to_numpy(float))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        x = np.concatenate([*features(texts), np.zeros((0, 4))])
+        x = np.concatenate([*features(texts), np.zeros((0, 3))])
         return pa.array(1 / (1 + np.exp(-np.clip(weights[0] + x @ weights[1:], -30, 30))))
 
     return score(F.col(text_col))

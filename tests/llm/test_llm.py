@@ -216,6 +216,19 @@ def test_term_automaton_allows_one_edit():
         EXACT, EXACT, EXACT, MISSPELLED, MISSPELLED, MISSPELLED, 0, EXACT, 0, EXACT, 0, 0, 0]
 
 
+def test_misspelled_terms_are_told_from_ordinary_words(spark):
+    """Made-up texts; invented words stand for abuse, one with two forms and an ordinary word close to it."""
+    rng = random.Random(9)
+    rows = [(" ".join(rng.choices([f"word{j}" for j in range(80)], k=20) + [
+        rng.choice(["grumblefink", "grumblefinks"]) if i % 4 == 0 else rng.choice(["crumblefink", "plain"])]), i % 4 == 0)
+        for i in range(400)]
+    terms, ordinary = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic boolean"))
+    assert any(t.stem for t in terms) and ordinary == ["crumblefink"]
+    import pyarrow as pa
+    words = pa.array(["grumblefink", "grumblefinks", "grumblfink", "gumblefinks", "crumblefink", "plain"])
+    assert TermAutomaton(terms, ordinary).match(words).tolist()[3:] == [MISSPELLED, 0, 0]
+
+
 def test_toxicity_reads_every_word_of_a_token(spark):
     """Made-up texts; an invented word and an arbitrary pair of characters stand for abuse."""
     import pyarrow as pa
@@ -252,6 +265,7 @@ def test_toxicity_learns_from_labels_and_spares_quotes(spark):
     got = {r["doc_id"]: r["s"] for r in frame.select("doc_id", score.alias("s")).collect()}
     assert all((got[i] >= toxicity.THRESHOLD) == bool(t) for i, _, t in rows)
     assert got[900] < toxicity.THRESHOLD and got[902] < toxicity.THRESHOLD
+    assert got[901] >= toxicity.THRESHOLD
     assert frame.select(toxicity.toxicity_score(frame, frame.limit(0)).alias("s")).distinct().collect() == [(0.0,)]
 
 
