@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOW = (1 << 32) - 1
+#: Whole words of up to 12 letters; of longer ones the 12 letters from each place on.
+_WORDS = r"(?=([^ \t-\r]{1,12}))(?:[^ \t-\r]{1,12}+(?![^ \t-\r])|[^ \t-\r])"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -18,10 +20,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def winnowed(text: Column, gram: int = 3, window: int = 4) -> Column:
     """Array of structs ``hash`` (int) and ``position`` (of the gram, from 0) that stand for a text.
 
-    Words, cut after 12 letters so that unspaced scripts have some too, form
-    overlapping grams. Of each ``window`` neighbouring grams the one with the
+    Words form overlapping grams. A word of over 12 letters, such as a sentence
+    in an unspaced script, counts as all runs of 12 letters in it. Of each ``window`` neighbouring grams the one with the
     least hash is kept, of equal ones the rightmost. Texts that share a run of
-    ``gram + window - 1`` words therefore share a hash. A shorter text has one
+    ``gram + window - 1`` words therefore share a hash, and so do long words that
+    share ``gram + window + 10`` letters, wherever these stand. A shorter text has one
     window of all its grams, or one gram of all its words; null, empty and
     blank texts have none.
     """
@@ -36,7 +39,7 @@ def winnowed(text: Column, gram: int = 3, window: int = 4) -> Column:
             F.sequence(F.lit(0), F.greatest(F.size(keys) - window, F.lit(0))),
             lambda i: F.least(*[F.get(keys, i + j) for j in range(window)]) if window > 1 else F.get(keys, i))))
 
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^ \t-\r]{1,12}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORDS), F.lit(1))
     keys = _let(words, lambda w: F.when(F.size(w) > 0, picked(w)).otherwise(F.array().cast("array<bigint>")))
     return F.transform(keys, lambda k: F.struct(
         F.shiftright(k, 32).cast("int").alias("hash"),

@@ -269,6 +269,15 @@ def test_toxicity_learns_from_labels_and_spares_quotes(spark):
     assert frame.select(toxicity.toxicity_score(frame, frame.limit(0)).alias("s")).distinct().collect() == [(0.0,)]
 
 
+def test_passages_of_unspaced_text_share_hashes_at_any_offset(spark):
+    rng = random.Random(3)
+    passage, *others = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(17)) for _ in range(14))
+    texts = [passage + others[0], *(others[i][:i] + passage + others[i] for i in range(1, 13))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    first, *rest = (set(r["fingerprint"]) for r in fingerprints.add_fingerprint(rows).collect())
+    assert all(first & r for r in rest)
+
+
 def test_winnowing_keeps_the_rightmost_least_hash_of_each_window(spark):
     rng = random.Random(6)
     texts = ["", None, "a", "a b", "a a a a a a a a a", *(" ".join(rng.choices("abcdefg", k=rng.randint(3, 40))) for _ in range(30))]
