@@ -106,22 +106,16 @@ def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def source_fingerprint(spark: SparkSession, root: str, names: tuple[str, ...]) -> str:
-    """Cheap identity of a set of source tables: paths, sizes, file counts and modification times.
+    """Identity of a set of source tables: path, size and modification time of every file, in subfolders too.
 
-    Three calls to the file system per table, however many files it has: the
-    total size and number of files, and when the folder last changed, which it
-    does whenever a file is added, replaced or removed.
+    Spark lists the files and puts them together in one job that opens none of
+    them, so the driver gets one row, however many files there are.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in names:
-        jpath = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-        fs = jpath.getFileSystem(conf)
-        if not fs.exists(jpath):
-            parts.append(f"{name}:missing")
-            continue
-        held = fs.getContentSummary(jpath)
-        changed = fs.getFileStatus(jpath).getModificationTime()
-        parts.append(f"{jpath.toString()}:{held.getLength()}:{held.getFileCount()}:{changed}")
+    paths = {name: table_path(root, name) for name in names}
+    there = [path for path in paths.values() if exists(spark, path)]
+    parts = [f"{name}:{path}:{path in there}" for name, path in paths.items()]
+    if there:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(there)
+        parts += map(str, files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(
+            F.xxhash64("path", "length", "modificationTime"))).first())
     return uuid.uuid5(uuid.NAMESPACE_URL, "|".join(sorted(parts))).hex

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from builders import (
@@ -17,6 +19,7 @@ from builders import (
 )
 from metraz.plans import analytics, audit, catalog, ingest, landing_checks, mortgage, reports, star, territory
 from metraz.plans.ingest import UnknownStatusError
+from metraz.sources.tables import source_fingerprint
 
 
 def rows_by(df, *keys):
@@ -375,3 +378,15 @@ def test_territory_changes_report_only_real_changes(spark):
                  for r in territory.territory_changes_job(spark, root).collect())
     assert got == [(county(1), "unit_name", "Alfa", "Alfa Nowa"), (county(1), "voivodeship", "Testowe", "Inne"),
                    (county(2), "voivodeship", "Testowe", "Inne")]
+
+
+def test_source_check_sees_a_replaced_file_in_a_subfolder(spark, tmp_path):
+    folder = tmp_path / "observations.parquet" / "year=2024"
+    folder.mkdir(parents=True)
+    file = folder / "part-0.parquet"
+    file.write_bytes(b"one")
+    os.utime(file, (1_700_000_000, 1_700_000_000))
+    before = source_fingerprint(spark, str(tmp_path), ("observations", "absent"))
+    assert source_fingerprint(spark, str(tmp_path), ("observations", "absent")) == before
+    file.write_bytes(b"two")
+    assert source_fingerprint(spark, str(tmp_path), ("observations", "absent")) != before
