@@ -212,7 +212,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents without near copies: of each SimHash component the one with the smallest id stays.
 
-    Exact repeats of the kept row collapse to one row.
+    Rows are told apart by id and text. So different texts that share an id, or
+    have none, are judged like any others; rows without id come last in their
+    component. Rows with the same id and text collapse to one.
     """
-    kept = simhash_components(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = simhash_components(rows, id_col="__row").select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    kept = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id")
+            .agg(F.min(first)["__row"].alias("__row")).select("__row"))
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

@@ -278,6 +278,15 @@ def test_passages_of_unspaced_text_share_hashes_at_any_offset(spark):
     assert all(first & r for r in rest)
 
 
+def test_near_duplicate_stage_keeps_different_texts_without_own_id(spark):
+    rng = random.Random(2)
+    a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=80)) for _ in range(4))
+    rows = [(2, a), (1, a), (None, a), (None, b), (None, b), (3, c), (3, d), (3, d)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(spark, frame, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (3, c), (3, d)], key=str)
+
+
 def test_winnowing_keeps_the_rightmost_least_hash_of_each_window(spark):
     rng = random.Random(6)
     texts = ["", None, "a", "a b", "a a a a a a a a a", *(" ".join(rng.choices("abcdefg", k=rng.randint(3, 40))) for _ in range(30))]
