@@ -18,6 +18,8 @@ from metraz.llm.batches import as_bytes, cut_lineage, read, text_slices, whole_g
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(rb"[^ \t-\r]+")
 _SLICE = 8 << 20
+#: What tells a row from others: its id, and a digest of its text in case different texts share the id.
+_ROW = np.dtype([("id", "<i8"), ("digest", "<i8")])
 _SHARE = "bucket int, keys binary, at binary, docs binary, begins binary"
 
 
@@ -62,6 +64,20 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.int64)
 
 
+def _row_keys(part: pa.RecordBatch, id_col: str) -> np.ndarray:
+    keys = np.empty(part.num_rows, _ROW)
+    keys["id"], keys["digest"] = part[id_col].cast(pa.int64()).to_numpy(), part["__digest"].to_numpy()
+    return keys
+
+
+def _by_row(rows: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different rows in order, where the places of each begin, and the places sorted by row."""
+    order = np.lexsort((place, rows["digest"], rows["id"]))
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]])[:len(rows)])
+    return rows[first], first, place[order]
+
+
 def _shares(keys: np.ndarray, at: np.ndarray, ids: np.ndarray, begins: np.ndarray, buckets: int,
             kind: type) -> pa.RecordBatch:
     """Deal windows to buckets by their hash: one row per bucket with hashes, places and the documents they lie in."""
@@ -87,43 +103,43 @@ def _meet(shares: DataFrame, buckets: int, kind: type, choose: Callable[..., np.
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", min_rows=1):
-            keys, docs, places = [], [], []
+            keys, docs, owners, places, known = [], [], [], [], 0
             for row in range(table.num_rows):
                 k, a, d, b = (table[c][row].as_py() for c in ("keys", "at", "docs", "begins"))
                 at, begins = _from_planes(a), _from_planes(b)
                 owner = np.searchsorted(begins, at, side="right") - 1
                 keys.append(np.frombuffer(k, kind))
-                docs.append(np.frombuffer(d, np.int64)[owner])
+                docs.append(np.frombuffer(d, _ROW))
+                owners.append((owner + known).astype(np.int32))
+                known += len(docs[-1])
                 places.append((at - begins[owner]).astype(np.int32))
-            key, doc, place = np.concatenate(keys), np.concatenate(docs), np.concatenate(places)
+            key, rows, owner, place = map(np.concatenate, (keys, docs, owners, places))
             order = np.argsort(key, kind="stable")
-            key, doc, place = key[order], doc[order], place[order]
+            key, owner, place = key[order], owner[order], place[order]
             starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            picked = choose(starts, np.diff(np.append(starts, len(key))), doc, place)
-            doc, place = doc[picked], place[picked]
-            order = np.lexsort((place, doc))
-            doc, place = doc[order], place[order]
-            yield _replies(doc, place, buckets)
+            picked = choose(starts, np.diff(np.append(starts, len(key))), rows["id"][owner], place)
+            yield _replies(rows[owner[picked]], place[picked], buckets)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "reply", min_rows=1):
-            doc = np.concatenate([np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.int32))
-                                  for d, n in zip(table["docs"].to_pylist(), table["sizes"].to_pylist())])
+            rows = np.concatenate([np.repeat(np.frombuffer(d, _ROW), np.frombuffer(n, np.int32))
+                                   for d, n in zip(table["docs"].to_pylist(), table["sizes"].to_pylist())])
             place = np.concatenate([np.frombuffer(p, np.int32) for p in table["places"].to_pylist()])
-            order = np.lexsort((place, doc))
-            ids, first = np.unique(doc[order], return_index=True)
-            places = [_planes(p) for p in np.split(place[order], first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.binary())], ["__id", "__places"])
+            rows, first, place = _by_row(rows, place)
+            places = [_planes(p) for p in np.split(place, first[1:])]
+            yield pa.RecordBatch.from_arrays([*(pa.array(rows[c].copy(), pa.int64()) for c in _ROW.names), pa.array(places, pa.binary())],
+                                             ["__id", "__digest", "__places"])
 
     found = (shares.repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(met, "reply int, docs binary, sizes binary, places binary"))
-    return found.repartition("reply").sortWithinPartitions("reply").mapInArrow(gathered, "__id long, __places binary")
+    return found.repartition("reply").sortWithinPartitions("reply").mapInArrow(gathered, "__id long, __digest long, __places binary")
 
 
-def _replies(doc: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _replies(rows: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Places sorted by document, in one row for all documents that a later task handles together."""
-    ids, first, sizes = np.unique(doc, return_index=True, return_counts=True)
-    reply = ((ids.astype(np.uint64) * np.uint64(_FACTOR)) >> np.uint64(32)) % np.uint64(buckets)
+    ids, first, place = _by_row(rows, place)
+    sizes = np.diff(np.append(first, len(place)))
+    reply = (((ids["id"] ^ ids["digest"]).astype(np.uint64) * np.uint64(_FACTOR)) >> np.uint64(32)) % np.uint64(buckets)
     rows = []
     for r in np.unique(reply):
         chosen = np.flatnonzero(reply == r)
@@ -137,7 +153,7 @@ def _replies(doc: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch
 def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Windows of ``window`` words that also occur in a document with a smaller id.
 
-    Columns ``__id`` and ``__places`` (packed word positions at which such
+    Columns ``__id``, ``__digest`` (of the text) and ``__places`` (packed word positions at which such
     windows start). Runs of neighbouring windows make up a maximal repeat.
 
     Every document is cut into blocks of half a window that don't overlap;
@@ -148,7 +164,8 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     """
     block = window // 2
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("text")).filter(
+    texts = docs.select(F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("__digest")).filter(
         "__id is not null and text is not null")
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +175,7 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             left = np.repeat(begins + sizes, sizes) - np.arange(len(hashes))
             at = np.flatnonzero(left >= block)
             real = sizes > 0
-            yield _shares(rolling(hashes, block)[at], at, part["__id"].to_numpy()[real], begins[real], buckets, np.uint32)
+            yield _shares(rolling(hashes, block)[at], at, _row_keys(part, "__id")[real], begins[real], buckets, np.uint32)
 
     def hits(starts: np.ndarray, sizes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
         indexed = place % block == 0
@@ -179,23 +196,23 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             left = np.repeat(begins + sizes, sizes) - np.arange(len(hashes))
             at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & (left >= window))
             real = sizes > 0
-            ids = part[id_col].cast(pa.int64()).to_numpy()
-            yield _shares(rolling(hashes, window)[at], at, ids[real], begins[real], buckets, np.uint64)
+            yield _shares(rolling(hashes, window)[at], at, _row_keys(part, id_col)[real], begins[real], buckets, np.uint64)
 
     def later(starts: np.ndarray, sizes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
         return doc > np.repeat(np.minimum.reduceat(doc, starts), sizes)
 
     near = cut_lineage(_meet(texts.mapInArrow(probes, _SHARE), buckets, np.uint32, hits))
-    return _meet(with_places(docs, near, id_col).mapInArrow(around, _SHARE), buckets, np.uint64, later)
+    return _meet(with_places(docs, near, id_col, text_col).mapInArrow(around, _SHARE), buckets, np.uint64, later)
 
 
-def with_places(docs: DataFrame, places: DataFrame, id_col: str) -> DataFrame:
-    """All of ``docs`` with their places, or null.
+def with_places(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """All of ``docs`` with their digest and places, or nulls.
 
     Both uses of this join in one plan deal out the same rows in the same way,
     so that Spark moves the texts only once.
     """
-    return docs.join(places, docs[id_col].cast("long") == places["__id"], "left").drop("__id")
+    same = (docs[id_col].cast("long") == places["__id"]) & (F.xxhash64(docs[text_col]) == places["__digest"])
+    return docs.join(places, same, "left").drop("__id")
 
 
 def cut_words(text: bytes, places: bytes, window: int) -> tuple[bytes, int]:
@@ -242,7 +259,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                    "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays([new[n] if n in new else part[n] for n in names], names)
 
-    return with_places(docs, again, id_col).mapInArrow(cut, schema)
+    return with_places(docs, again, id_col, text_col).mapInArrow(cut, schema)
 
 
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -278,6 +278,14 @@ def test_passages_of_unspaced_text_share_hashes_at_any_offset(spark):
     assert all(first & r for r in rest)
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark):
+    passage, own, other = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(1, passage), (2, f"{passage} {own}"), (2, f"{other} {own}"), (2, own)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(r["text"].strip() for r in substring_dedup.remove_repeats(frame).collect())
+    assert got == sorted([passage, own, f"{other} {own}", own])
+
+
 def test_near_duplicate_stage_keeps_different_texts_without_own_id(spark):
     rng = random.Random(2)
     a, b, c, d = (" ".join(rng.choices([f"w{i}" for i in range(500)], k=80)) for _ in range(4))
