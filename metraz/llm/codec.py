@@ -23,8 +23,8 @@ from metraz.sources.tables import new_run_dir
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Words of a text that is already in lower case; a line feed ends a piece.
 _WORDS_AND_ENDS = regex.compile(WORDS.pattern + r"|\n")
-#: Text encoded at once; larger slices merge fewer repeated words.
-ENCODE_BYTES = 16 << 20
+#: Text encoded at once: larger slices merge fewer repeated words, but their arrays take up to 25 times the text.
+ENCODE_BYTES = 4 << 20
 
 
 def normalized(text: str) -> str:
@@ -180,17 +180,35 @@ def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
         for part in text_slices(batches, "ids"):
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["ids"], pa.array([codec.decode(i or b"") for i in part["ids"].to_pylist()])],
-                ["doc_id", "ids", "text"])
+            yield with_texts(codec, part["doc_id"], part["ids"].to_pylist())
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids binary, text string")
 
 
+def with_texts(codec: Codec, doc_ids: pa.Array, ids: list[bytes | None]) -> pa.RecordBatch:
+    """A batch of ids with the texts decoded from them."""
+    return pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary()), pa.array([codec.decode(i or b"") for i in ids])],
+                                      ["doc_id", "ids", "text"])
+
+
+def recode_documents(docs: DataFrame, tokenizer_json: str, lexicon_file: str | None = None, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """:func:`encode_documents` and :func:`decode_documents` in one step, with one codec in memory instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def recoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(shared.value, lexicon_file)
+        for part in text_slices(batches, max_bytes=ENCODE_BYTES):
+            yield with_texts(codec, part["doc_id"], codec.encode(part["text"]))
+
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+            .mapInArrow(recoded, "doc_id long, ids binary, text string"))
+
+
 def encoding_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them (49k word-level vocabulary)."""
     docs, vocabulary = read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json")
-    coded = decode_documents(encode_documents(docs, vocabulary, ship_lexicon(docs, vocabulary)), vocabulary)
+    coded = recode_documents(docs, vocabulary, ship_lexicon(docs, vocabulary))
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

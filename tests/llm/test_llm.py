@@ -131,6 +131,7 @@ def test_codec_equals_the_library_with_and_without_lexicon(docs):
     for lexicon in (None, codec.ship_lexicon(docs, vocabulary, most=50)):
         coded = codec.decode_documents(codec.encode_documents(docs, vocabulary, lexicon), vocabulary)
         got = {r["doc_id"]: r for r in coded.collect()}
+        assert {r["doc_id"]: r for r in codec.recode_documents(docs, vocabulary, lexicon).collect()} == got
         for r in docs.collect():
             ids = library.encode(r["text"] or "", add_special_tokens=False).ids
             assert np.frombuffer(got[r["doc_id"]]["ids"], "<u4").tolist() == ids
