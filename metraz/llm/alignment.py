@@ -23,9 +23,9 @@ from metraz.llm.token_counts import PRE_TOKENS, tokenizer_file
 from metraz.sources.tables import new_run_dir, overwrite_table
 
 #: Text whose pairs are numbered together; a task holds one such block at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Text aligned at once.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 18
 #: What begins at a link: a token on both sides (and so a group), only one of the first side, or only one of the second.
 BOTH, FIRST, SECOND = range(3)
 
@@ -37,31 +37,29 @@ class TokenPair:
     """Both tokenizers and the bytes that each of their tokens stands for."""
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
-        vocab = json.loads(byte_level_json)["model"]["vocab"]
-        special = {t["content"] for t in json.loads(byte_level_json)["added_tokens"]}
+        spec = json.loads(byte_level_json)
+        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        special = {t["content"] for t in spec["added_tokens"]}
         of_letter = {letter: byte for byte, letter in enumerate(byte_letters())}
-        self.a = {i: bytes(map(of_letter.__getitem__, t)) for t, i in vocab.items() if t not in special}
-        merges = json.loads(byte_level_json)["model"]["merges"]
+        a = {i: bytes(map(of_letter.__getitem__, t)) for t, i in vocab.items() if t not in special}
         made = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
-        if made != sorted(made):
-            raise ValueError("the ids of the byte-level vocabulary must follow the order of its merges")
+        if made != sorted(made) or spec["normalizer"]:
+            raise ValueError("the byte-level vocabulary must keep every byte and number its tokens in the order of its merges")
         self.encoder = tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS.pattern, special_tokens={},
-                                         mergeable_ranks={b: i for i, b in self.a.items()})
+                                         mergeable_ranks={b: i for i, b in a.items()})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.b = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))]
-        self.a_sizes = np.zeros(max(self.a) + 1, np.int64)
-        self.a_sizes[list(self.a)] = [len(b) for b in self.a.values()]
+        self.a_sizes = np.zeros(max(a) + 1, np.int64)
+        self.a_sizes[list(a)] = [len(b) for b in a.values()]
         self.b_sizes = np.array([len(b) for b in self.b], np.int64)
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both sides; none where there is no text or a side doesn't give back the text with its leading space."""
+        """Ids of both sides; none where there is no text or the pieces don't give it back with its leading space."""
         if text:
-            spaced = " " + text
-            a, b = self.encoder.encode_ordinary(spaced), self.pieces.encode(text)
-            whole = spaced.encode()
-            if b"".join(map(self.a.__getitem__, a)) == whole == b"".join(map(self.b.__getitem__, b)):
-                return np.array(a, np.int64), np.array(b, np.int64)
+            spaced, b = " " + text, self.pieces.encode(text)
+            if b"".join(map(self.b.__getitem__, b)) == spaced.encode():
+                return np.array(self.encoder.encode_ordinary(spaced), np.int64), np.array(b, np.int64)
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def link(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +74,7 @@ class TokenPair:
         of_a = pd.merge_asof(a.rename(columns={"id": "a"}), b.rename(columns={"id": "b"}), on="start", by="doc")
         of_b = pd.merge_asof(b.rename(columns={"id": "b"}), a.rename(columns={"id": "a"}), on="start", by="doc")
         of_b = of_b[of_b["a_start"] != of_b["start"]]
-        begins = np.concatenate([np.where(of_a["b_start"] == of_a["start"], BOTH, FIRST), np.full(len(of_b), SECOND)])
+        begins = np.concatenate([np.where(of_a["b_start"] == of_a["start"], BOTH, FIRST), np.full(len(of_b), SECOND)]).astype(np.int8)
         columns = {c: np.concatenate([of_a[c].to_numpy(np.int64), of_b[c].to_numpy(np.int64)]) for c in ("doc", "start", "a", "b")}
         order = np.argsort(columns["start"], kind="stable")
         return ((columns["a"] << 32 | columns["b"])[order], begins[order], np.bincount(columns["doc"], minlength=len(texts)))
@@ -153,7 +151,8 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes, id_c
         for number, block in enumerate(text_slices(batches, max_bytes=BLOCK_BYTES)):
             found = [tokens.link(part["text"].to_pylist()) for part in text_slices(iter([block]), max_bytes=BATCH_BYTES)]
             pairs, begins, sizes = (np.concatenate(x) for x in zip(*found))
-            known, codes, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+            codes, known = pd.factorize(pairs)
+            counts = np.bincount(codes, minlength=len(known))
             often = np.argsort(-counts, kind="stable")
             place = np.empty_like(often)
             place[often] = np.arange(len(often))
