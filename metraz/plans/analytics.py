@@ -296,7 +296,7 @@ def wide_market_export(star: Star) -> DataFrame:
 def salary_by_year(star: Star, panel: DataFrame | None = None) -> DataFrame:
     """Unweighted mean gross salary over counties with a value, per calendar year."""
     p = panel if panel is not None else county_year_panel(star)
-    return p.groupBy("year").agg(F.avg("gross_salary").alias("gross_salary"))
+    return calendar_years(star).join(p.groupBy("year").agg(F.avg("gross_salary").alias("gross_salary")), "year", "left")
 
 
 def salary_series(star: Star, blank_as_zero: bool = True) -> DataFrame:
@@ -385,7 +385,8 @@ def _coverage(panel: DataFrame, groups: list[str]) -> DataFrame:
 
 def coverage_by_year(star: Star) -> DataFrame:
     """Per year: share of total cells with a median price, and counties without one."""
-    return _coverage(county_year_panel(star), ["year"])
+    coverage = _coverage(county_year_panel(star), ["year"])
+    return calendar_years(star).join(coverage, "year", "left").fillna(0, ["counties_with_gaps"])
 
 
 def coverage_by_region(star: Star) -> DataFrame:

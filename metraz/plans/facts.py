@@ -30,7 +30,8 @@ def load_fact_market(observations: DataFrame, variables: DataFrame, territory_cu
 
     Observations of price and transaction variables join their variable,
     the current version of their code and the market and size members by
-    label; unmatched rows vanish. Each measure is the largest value of the
+    label; unmatched rows vanish. Years that aren't readable or too large for a
+    date key share the group without one. Each measure is the largest value of the
     group's observations of that measure, all-null rows included. The
     reliability band uses the uncast number of sales, and the quality flag
     is the byte-wise largest flag.
@@ -50,11 +51,11 @@ def load_fact_market(observations: DataFrame, variables: DataFrame, territory_cu
               .join(t, "teryt_code")
               .join(m, "dimension_1")
               .join(s, "dimension_2"))
-    grouped = (joined.groupBy("territory_sk", "year", "market_type_sk", "size_range_sk")
+    grouped = (joined.groupBy("territory_sk", date_sk_of_year("year").alias("date_sk"), "market_type_sk", "size_range_sk")
                .agg(*_pivot_measures(MARKET_MEASURES), F.max("quality_flag").alias("quality_flag")))
     return grouped.select(
         F.col("territory_sk").cast("long"),
-        date_sk_of_year("year").alias("date_sk"),
+        "date_sk",
         F.col("market_type_sk").cast("int"),
         F.col("size_range_sk").cast("int"),
         reliability_sk("dwellings_sold").cast("int").alias("reliability_sk"),
@@ -76,10 +77,11 @@ def load_fact_context(observations: DataFrame, variables: DataFrame, territory_c
     joined = (observations.select("variable_id", "teryt_code", "year", "value")
               .join(v, "variable_id")
               .join(t, "teryt_code"))
-    grouped = joined.groupBy("territory_sk", "year").agg(*_pivot_measures(CONTEXT_MEASURES))
+    grouped = (joined.groupBy("territory_sk", date_sk_of_year("year").alias("date_sk"))
+               .agg(*_pivot_measures(CONTEXT_MEASURES)))
     return grouped.select(
         F.col("territory_sk").cast("long"),
-        date_sk_of_year("year").alias("date_sk"),
+        "date_sk",
         *_stored(CONTEXT_MEASURES))
 
 

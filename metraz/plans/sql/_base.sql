@@ -93,7 +93,7 @@ dim_size_range AS (
           FROM (SELECT DISTINCT dimension_2 AS label FROM market_vars WHERE dimension_2 IS NOT NULL))
 ),
 market_pivot AS (
-    SELECT t.territory_sk, o.year, m.market_type_sk, s.size_range_sk,
+    SELECT t.territory_sk, TRY_CAST(CAST(o.year AS BIGINT) * 10000 + 1231 AS INTEGER) AS date_sk, m.market_type_sk, s.size_range_sk,
            max(CASE WHEN v.measure = 'median_price_sqm' THEN o.value END) AS median_price_sqm,
            max(CASE WHEN v.measure = 'avg_price_sqm' THEN o.value END) AS avg_price_sqm,
            max(CASE WHEN v.measure = 'avg_dwelling_price' THEN o.value END) AS avg_dwelling_price,
@@ -108,7 +108,7 @@ market_pivot AS (
     GROUP BY ALL
 ),
 fact_market AS (
-    SELECT territory_sk, CAST(year * 10000 + 1231 AS INTEGER) AS date_sk, market_type_sk, size_range_sk,
+    SELECT territory_sk, date_sk, market_type_sk, size_range_sk,
            CAST(CASE WHEN dwellings_sold IS NULL THEN 1 WHEN dwellings_sold < 10 THEN 2
                      WHEN dwellings_sold < 50 THEN 3 ELSE 4 END AS INTEGER) AS reliability_sk,
            CAST(median_price_sqm AS DECIMAL(12, 2)) AS median_price_sqm,
@@ -120,7 +120,7 @@ fact_market AS (
     FROM market_pivot
 ),
 context_pivot AS (
-    SELECT t.territory_sk, o.year,
+    SELECT t.territory_sk, TRY_CAST(CAST(o.year AS BIGINT) * 10000 + 1231 AS INTEGER) AS date_sk,
            max(CASE WHEN v.measure = 'avg_gross_salary' THEN o.value END) AS avg_gross_salary,
            max(CASE WHEN v.measure = 'population' THEN o.value END) AS population,
            max(CASE WHEN v.measure = 'dwellings_completed' THEN o.value END) AS dwellings_completed,
@@ -135,7 +135,7 @@ context_pivot AS (
     GROUP BY ALL
 ),
 fact_context AS (
-    SELECT territory_sk, CAST(year * 10000 + 1231 AS INTEGER) AS date_sk,
+    SELECT territory_sk, date_sk,
            CAST(avg_gross_salary AS DECIMAL(12, 2)) AS avg_gross_salary,
            CAST(trunc(population) AS INTEGER) AS population,
            CAST(trunc(dwellings_completed) AS INTEGER) AS dwellings_completed,

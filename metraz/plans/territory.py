@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metraz.functions.constants import CALENDAR_START, DEFAULT_AS_OF
 from metraz.functions.expressions import capitalize_first, county_type, normalized_text, subregion_code, voivodeship_code
-from metraz.operators.keys import number_rows
+from metraz.operators.keys import extend_keys, number_rows
 from metraz.operators.merge import scd2_merge
 from metraz.sources.tables import new_run_dir, overwrite_table, read_table
 
@@ -110,38 +110,116 @@ def merge_territory_dimension(units: DataFrame) -> DataFrame:
     return merge_classification(build_territory_dimension(units), classify_counties(units, latest), latest)
 
 
+def versions_of(appearances: DataFrame) -> DataFrame:
+    """Versions from the classified appearances of codes in all fetches, without keys.
+
+    A version opens for a code when the code is new, or when a tracked attribute
+    (null as empty, trailing spaces ignored) differs from its previous
+    appearance. Those of the fetch in column ``first_fetch`` are valid from the
+    start of the calendar. Column ``fetched_on`` tells which fetch opened it.
+    """
+    by_code = Window.partitionBy("teryt_code").orderBy("fetched_on")
+    opened = (appearances.withColumn("__norm", tracked_text())
+              .withColumn("__prev", F.lag("__norm").over(by_code))
+              .filter(F.col("__prev").isNull() | (F.col("__prev") != F.col("__norm"))))
+    start = F.when(F.col("fetched_on") == F.col("first_fetch"), F.lit(CALENDAR_START).cast("date")).otherwise(F.col("fetched_on"))
+    return (opened.withColumn("valid_from", start)
+            .withColumn("valid_to", F.lead("fetched_on").over(by_code))
+            .withColumn("is_current", F.col("valid_to").isNull())
+            .withColumn("level_name", F.lit("county"))
+            .drop("__norm", "__prev", "first_fetch"))
+
+
+def tracked_text() -> Column:
+    """The tracked attributes as one text that is equal where a merge sees no change."""
+    return F.concat_ws("\u0000", *[normalized_text(t) for t in TRACKED])
+
+
+def fetches(units: DataFrame) -> DataFrame:
+    """Every county of every fetch as :func:`versions_of` takes them; the one-row side is the date of the first fetch."""
+    classified = classify_fetches(units).withColumnRenamed("name", "unit_name")
+    return classified.crossJoin(F.broadcast(units.filter(F.col("level") == 5).agg(F.min("fetched_on").alias("first_fetch"))))
+
+
 def territory_history(units: DataFrame) -> DataFrame:
     """Full version history: every fetch merged in date order, computed in one pass.
 
     A merge opens a version for a code when the code is new, or when a
-    tracked attribute (null as empty, trailing spaces ignored) differs from
-    the code's current version. Codes missing from a fetch stay current,
-    and an unchanged appearance keeps the version, so a version starts
-    exactly where a code's attributes differ from its previous appearance.
-    Keys follow the merge order: fetch date, then code. This gives the
-    same table as repeating :func:`merge_classification` fetch by fetch,
-    without a driver-side loop.
+    tracked attribute differs from the code's current version. Codes missing
+    from a fetch stay current, and an unchanged appearance keeps the version,
+    so a version starts exactly where a code's attributes differ from its
+    previous appearance. Keys follow the merge order: fetch date, then code.
+    This gives the same table as repeating :func:`merge_classification` fetch
+    by fetch, without a driver-side loop.
     """
-    c = classify_fetches(units).withColumnRenamed("name", "unit_name")
-    by_code = Window.partitionBy("teryt_code").orderBy("fetched_on")
-    norm = F.concat_ws("\u0000", *[normalized_text(t) for t in TRACKED])
-    first_fetch = c.agg(F.min("fetched_on").alias("__first"))
-    versions = (c.withColumn("__norm", norm)
-                .withColumn("__prev", F.lag("__norm").over(by_code))
-                .filter(F.col("__prev").isNull() | (F.col("__prev") != F.col("__norm")))
-                .crossJoin(F.broadcast(first_fetch))
-                .withColumn("valid_from", F.when(F.col("fetched_on") == F.col("__first"),
-                                                 F.lit(CALENDAR_START).cast("date"))
-                            .otherwise(F.col("fetched_on"))))
-    by_version = Window.partitionBy("teryt_code").orderBy("fetched_on")
-    versions = (versions
-                .withColumn("valid_to", F.lead("fetched_on").over(by_version))
-                .withColumn("is_current", F.col("valid_to").isNull())
-                .withColumn("level_name", F.lit("county")))
-    keyed = number_rows(versions, [F.col("fetched_on"), F.col("teryt_code")], "territory_sk")
+    keyed = number_rows(versions_of(fetches(units)), [F.col("fetched_on"), F.col("teryt_code")], "territory_sk")
     return keyed.select(*DIM_COLUMNS)
 
 
+def extend_history(history: DataFrame, units: DataFrame) -> DataFrame:
+    """Merge fetches that are newer than all in ``history`` into it, in date order and one pass.
+
+    The current versions count as the codes' previous appearance. New versions
+    are keyed after the largest key, by date and code, and close the current
+    ones; all other rows stay as they are. An empty history starts with the
+    first of the fetches.
+    """
+    known = current_territory(history).select(
+        F.col("valid_from").alias("fetched_on"), *[c for c in DIM_COLUMNS if c in (*TRACKED, "teryt_code", "subregion_code")],
+        F.lit(None).cast("date").alias("first_fetch"), F.lit(True).alias("known"))
+    empty = history.limit(1).agg((F.count(F.lit(1)) == 0).alias("__empty"))
+    new = (fetches(units).crossJoin(F.broadcast(empty)).withColumn("first_fetch", F.when(F.col("__empty"), F.col("first_fetch")))
+           .drop("__empty").withColumn("known", F.lit(False)))
+    versions = versions_of(known.unionByName(new)).checkpoint()
+    closed = versions.filter("known and not is_current").select("teryt_code", F.col("valid_to").alias("__to"), F.lit(True).alias("is_current"))
+    kept = (history.join(closed, ["teryt_code", "is_current"], "left")
+            .withColumn("valid_to", F.coalesce("valid_to", "__to"))
+            .withColumn("is_current", F.col("is_current") & F.col("__to").isNull()))
+    added = extend_keys(versions.filter("not known"), history, [F.col("fetched_on"), F.col("teryt_code")], "territory_sk")
+    return kept.select(*DIM_COLUMNS).unionByName(added.select(*DIM_COLUMNS))
+
+
+def insert_fetch(history: DataFrame, units: DataFrame, late: dt.date | str) -> DataFrame:
+    """Put a fetch that arrives late into its place in ``history``.
+
+    ``units`` holds all fetches, the late one too. Versions are divided, start
+    earlier or vanish as if the fetch had been merged on its own date. Only codes
+    that the fetch shows different from the version valid on that day are worked
+    out anew, from their appearances in all fetches; the first fetch of all
+    concerns every code, as its versions are valid from the start of the calendar.
+
+    A current version keeps the key of the code's current version before, unless
+    a tracked attribute differs. Other versions keep their key where attributes
+    and start are the same; the rest get new keys. Inserting a fetch twice
+    changes nothing.
+    """
+    day = F.lit(late).cast("date")
+    valid = territory_as_of(history, late).select("teryt_code", tracked_text().alias("__was"))
+    shown = fetches(units.filter(F.col("fetched_on") == day)).select("teryt_code", tracked_text().alias("__is"))
+    differing = (shown.join(valid, "teryt_code", "left").filter(~F.col("__is").eqNullSafe(F.col("__was")))
+                 .select("teryt_code"))
+    everything = fetches(units)
+    touched = (differing.unionByName(everything.filter(F.col("first_fetch") == day).select("teryt_code")).distinct()
+               .withColumn("__touched", F.lit(True)).checkpoint())
+    versions = versions_of(everything.join(touched.select("teryt_code"), "teryt_code", "left_semi")).drop("fetched_on")
+
+    marked = history.join(touched, "teryt_code", "left")
+    before = marked.filter("__touched").withColumn("__text", tracked_text())
+    now = before.filter("is_current").select("teryt_code", F.col("__text").alias("__now"), F.col("territory_sk").alias("__now_sk"))
+    same = before.select("teryt_code", "valid_from", F.col("__text").alias("__then"), F.col("territory_sk").alias("__then_sk"))
+    text = tracked_text()
+    by_code = Window.partitionBy("teryt_code")
+    found = (versions.join(now, "teryt_code", "left").join(same, ["teryt_code", "valid_from"], "left")
+             .withColumn("__kept", F.when(F.col("is_current") & (text == F.col("__now")), F.col("__now_sk")))
+             .withColumn("__taken", F.max("__kept").over(by_code))
+             .withColumn("territory_sk", F.coalesce("__kept", F.when(
+                 (text == F.col("__then")) & ~F.col("__then_sk").eqNullSafe(F.col("__taken")), F.col("__then_sk")))).checkpoint())
+    added = extend_keys(found.filter("territory_sk is null").drop("territory_sk"), history,
+                        [F.col("valid_from"), F.col("teryt_code")], "territory_sk")
+    return (marked.filter("__touched is null").select(*DIM_COLUMNS)
+            .unionByName(found.filter("territory_sk is not null").select(*DIM_COLUMNS)).unionByName(added.select(*DIM_COLUMNS)))
+
+
 def current_territory(history: DataFrame) -> DataFrame:
     """The current version of every code."""
     return history.filter(F.col("is_current"))
@@ -191,6 +269,17 @@ def territory_history_job(spark: SparkSession, root: str) -> DataFrame:
     return overwrite_table(territory_history(read_table(spark, root, "admin_units")), new_run_dir(spark, "territory"))
 
 
+def merge_late_fetch_job(spark: SparkSession, root: str, late: dt.date | str | None = None) -> DataFrame:
+    """The history after a fetch that arrived last, by default the second-latest one, written as a table."""
+    units = read_table(spark, root, "admin_units")
+    if late is None:  # a fetch date is one of few, however many units it has
+        dates = units.select("fetched_on").distinct().orderBy(F.desc("fetched_on")).limit(2).collect()
+        late = dates[-1][0] if dates else None
+    run = new_run_dir(spark, "territory-late")
+    history = overwrite_table(territory_history(units.filter(~F.col("fetched_on").eqNullSafe(F.lit(late).cast("date")))), f"{run}/before")
+    return overwrite_table(insert_fetch(history, units, late), f"{run}/after")
+
+
 def territory_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return territory_changes(territory_history(read_table(spark, root, "admin_units")))
 
