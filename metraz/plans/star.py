@@ -52,7 +52,8 @@ class Star:
         return replace(self, panel=panel)
 
 
-def refresh_star(spark: SparkSession, root: str, target: str | None = None, pages: DataFrame | None = None) -> DataFrame:
+def refresh_star(spark: SparkSession, root: str, target: str | None = None, pages: DataFrame | None = None,
+                 units: DataFrame | None = None) -> DataFrame:
     """Run the whole refresh and write every table under ``target``.
 
     Order: observations (only after the status check passes, so a failed
@@ -60,8 +61,10 @@ def refresh_star(spark: SparkSession, root: str, target: str | None = None, page
     dimensions and calendar, both facts and the credit parameters. Facts
     are computed from the written observations and dimensions, which cuts
     the lineage between stages. ``pages`` replaces the landed pages table,
-    for example by :func:`metraz.sources.landing.read_landing_json`. Returns
-    one row per written table with its row count.
+    for example by :func:`metraz.sources.landing.read_landing_json`, and
+    ``units`` the unit metadata. Returns one row per written table with its row
+    count. :func:`metraz.plans.incremental.update_star` brings the result up to
+    date later.
     """
     base = target or new_run_dir(spark, "star")
     paths = {name: f"{base}/{name}" for name in TABLES}
@@ -71,20 +74,31 @@ def refresh_star(spark: SparkSession, root: str, target: str | None = None, page
                                       read_table(spark, root, "quality_attribute"),
                                       read_table(spark, root, "ingestion_config"))
     observations = write_observations(panel, paths["observations"])
-    territory = overwrite_table(territory_history(read_table(spark, root, "admin_units")),
+    territory = overwrite_table(territory_history(units if units is not None else read_table(spark, root, "admin_units")),
                                 paths["dim_territory"])
-    overwrite_table(dim_date(spark), paths["dim_date"])
-    markets = overwrite_table(dim_market_type(variables), paths["dim_market_type"])
-    sizes = overwrite_table(dim_size_range(variables), paths["dim_size_range"])
-    overwrite_table(dim_reliability(spark), paths["dim_reliability"])
+    markets, sizes = write_members(spark, variables, paths)
     current = current_territory(territory)
     overwrite_table(load_fact_market(observations, variables, current, markets, sizes), paths["fact_market"])
     overwrite_table(load_fact_context(observations, variables, current), paths["fact_context"])
     overwrite_table(load_param_credit(read_table(spark, root, "credit_parameter")), paths["param_credit"])
-    spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").parquet(f"{base}/{_DONE_MARKER}")
+    mark_complete(spark, base)
     return row_counts(spark, paths)
 
 
+def write_members(spark: SparkSession, variables: DataFrame, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Write the calendar, the bands and the member dimensions; returns the markets and sizes."""
+    overwrite_table(dim_date(spark), paths["dim_date"])
+    markets = overwrite_table(dim_market_type(variables), paths["dim_market_type"])
+    sizes = overwrite_table(dim_size_range(variables), paths["dim_size_range"])
+    overwrite_table(dim_reliability(spark), paths["dim_reliability"])
+    return markets, sizes
+
+
+def mark_complete(spark: SparkSession, location: str) -> None:
+    """Note that every table of the star at ``location`` is written."""
+    spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").parquet(f"{location}/{_DONE_MARKER}")
+
+
 _OPENED: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
