@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metraz.functions.constants import TOTAL
-from metraz.functions.expressions import growth, safe_divide, single_value, small_sample_flag, year_of_date_sk
-from metraz.operators.quantiles import median_of_counts, null_safe_join, zero_filled_median
+from metraz.functions.constants import MARKET_PRIMARY, MARKET_SECONDARY, TOTAL
+from metraz.functions.expressions import growth, rank_colour, safe_divide, single_value, small_sample_flag, year_of_date_sk
+from metraz.operators.quantiles import dense_rank_desc, median_of_counts, null_safe_join, zero_filled_median
 from metraz.plans.analytics import base_by, calendar_years, county_year_panel, prior, with_credit, years_of_work
 from metraz.plans.star import Star, open_star
 from metraz.plans.territory import current_territory
@@ -210,25 +210,32 @@ def _in_levels(counties: DataFrame) -> DataFrame:
 
 
 def measures_by_territory(star: Star) -> DataFrame:
-    """Price, sales and affordability at every territorial level, per year, market and dwelling size.
+    """Price, sales and affordability at every territorial level, per year, market and dwelling size."""
+    counties = current_territory(star.dim_territory).select("territory_sk", "teryt_code", "voivodeship", "subregion_code")
+    return scope_measures(star, _in_levels(counties), star.dim_market_type, star.dim_size_range)
 
-    Counties without a price count as 0 in a level's median. They are counted,
-    not written out, so work grows with the facts and the result alone. Salary
-    ignores market and size.
+
+def scope_measures(star: Star, scopes: DataFrame, markets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The report's measures for sets of counties, per calendar year, market and dwelling size.
+
+    ``scopes`` has a row per set (``level``, ``code``) and county (``territory_sk``). The
+    set with level 'country' holds all counties and is what shares and the
+    affordability index compare with. ``markets`` and ``sizes`` are the members
+    wanted. Counties without a price count as 0 in a set's median. They are
+    counted, not written out, so work grows with the facts and the result alone.
+    Salary ignores market and size.
     """
     scope, member = ["level", "code"], ["market_type", "size_range"]
     cell = [*scope, "year", *member]
-    counties = _in_levels(current_territory(star.dim_territory)
-                          .select("territory_sk", "teryt_code", "voivodeship", "subregion_code"))
     years = F.broadcast(calendar_years(star))
-    grid = (counties.groupBy(*scope).agg(F.count(F.lit(1)).alias("counties")).crossJoin(years)
-            .crossJoin(F.broadcast(star.dim_market_type.select("market_type")))
-            .crossJoin(F.broadcast(star.dim_size_range.select("size_range"))))
+    grid = (scopes.groupBy(*scope).agg(F.count(F.lit(1)).alias("counties")).crossJoin(years)
+            .crossJoin(F.broadcast(markets.select("market_type")))
+            .crossJoin(F.broadcast(sizes.select("size_range"))))
     facts = (star.fact_market.withColumn("year", year_of_date_sk("date_sk")).join(years, "year")
-             .join(F.broadcast(star.dim_market_type), "market_type_sk")
-             .join(F.broadcast(star.dim_size_range.select("size_range_sk", "size_range")), "size_range_sk")
+             .join(F.broadcast(markets.select("market_type_sk", "market_type")), "market_type_sk")
+             .join(F.broadcast(sizes.select("size_range_sk", "size_range")), "size_range_sk")
              .select("territory_sk", "year", *member, F.col("median_price_sqm").cast("double").alias("price"), "dwellings_sold")
-             .join(counties, "territory_sk"))
+             .join(scopes, "territory_sk"))
     by_price = facts.groupBy(*cell, "price").agg(F.count("price").alias("n"), F.sum("dwellings_sold").alias("sold"))
     totals = by_price.groupBy(*cell).agg(F.sum("n").alias("priced"), F.sum("sold").alias("dwellings_sold"))
     rows = null_safe_join(grid, totals, cell, "left")
@@ -236,7 +243,7 @@ def measures_by_territory(star: Star) -> DataFrame:
                           F.lit(0).cast("long").alias("known"))
     medians = median_of_counts(by_price.select(*cell, "price", "n", F.col("n").alias("known")).unionByName(missing),
                                cell, "price", "price_sqm")
-    salaries = (star.fact_context.withColumn("year", year_of_date_sk("date_sk")).join(counties, "territory_sk")
+    salaries = (star.fact_context.withColumn("year", year_of_date_sk("date_sk")).join(scopes, "territory_sk")
                 .groupBy(*scope, "year").agg(F.avg(F.col("avg_gross_salary").cast("double")).alias("gross_salary")))
     out = null_safe_join(null_safe_join(rows, medians, cell, "left"), salaries, [*scope, "year"], "left")
     net = F.col("gross_salary") * F.col("net_to_gross")
@@ -256,6 +263,59 @@ def measures_by_territory(star: Star) -> DataFrame:
         (F.lit(100.0) * safe_divide("sqm_per_monthly_salary", "all_sqm")).alias("affordability_index"))
 
 
+def measures_of_selection(star: Star, counties: dict[str, list] | None = None, years: list[int] | None = None,
+                          market: str = TOTAL, size: str = TOTAL) -> DataFrame:
+    """The report's measures for a user's choice of counties, years, market and size.
+
+    ``counties`` gives the allowed values of territory attributes; None among them
+    allows a missing one. Rows: each chosen year for all chosen counties together
+    (level 'selection'), those of each voivodeship, and each county. Growth looks
+    at years outside the choice too, and shares and the affordability index
+    compare with the whole country, in the same market and size.
+
+    Beyond :func:`scope_measures`: ``price_rank`` among the chosen counties, dearest
+    first; ``primary_premium_pct``, the dearest new-build against the dearest resale
+    price at total size; ``reliability``, the band that all cells of the scope share;
+    and ``rank_colour``. A choice without counties has no rows.
+    """
+    unknown = set(counties or {}) - set(TERRITORY_COLUMNS)
+    if unknown:
+        raise ValueError(f"cannot choose counties by {sorted(unknown)}")
+    everywhere = current_territory(star.dim_territory).select("territory_sk", *TERRITORY_COLUMNS)
+    chosen = everywhere
+    for column, allowed in (counties or {}).items():
+        fits = F.col(column).isin([v for v in allowed if v is not None])
+        chosen = chosen.filter(F.coalesce(fits, F.lit(False)) | F.col(column).isNull() if None in allowed else fits)
+    levels = [("selection", F.lit(None).cast("string")), ("voivodeship", F.col("voivodeship")), ("county", F.col("teryt_code"))]
+    own = chosen.select("territory_sk", F.inline(F.array(*[F.struct(F.lit(n).alias("level"), c.alias("code")) for n, c in levels])))
+    country = everywhere.select("territory_sk", F.lit("country").alias("level"), F.lit(None).cast("string").alias("code"))
+    markets, sizes = (dim.filter(F.col(c) == label) for dim, c, label in (
+        (star.dim_market_type, "market_type", market), (star.dim_size_range, "size_range", size)))
+    rows = scope_measures(star, own.unionByName(country), markets, sizes).filter("level != 'country'")
+    if years is not None:
+        rows = rows.filter(F.col("year").isin(years))
+
+    key = ["level", "code", "year"]
+    labelled = (star.fact_market.withColumn("year", year_of_date_sk("date_sk"))
+                .join(F.broadcast(star.dim_market_type), "market_type_sk")
+                .join(F.broadcast(star.dim_size_range.select("size_range_sk", "size_range")), "size_range_sk")
+                .join(F.broadcast(star.dim_reliability.select("reliability_sk", "reliability")), "reliability_sk"))
+    here = (F.col("market_type") == market) & (F.col("size_range") == size)
+
+    def dearest(label: str) -> F.Column:
+        return F.max(F.when((F.col("market_type") == label) & (F.col("size_range") == TOTAL), F.col("median_price_sqm")))
+
+    more = labelled.join(own, "territory_sk").groupBy(*key).agg(
+        growth(dearest(MARKET_PRIMARY), dearest(MARKET_SECONDARY)).alias("primary_premium_pct"),
+        single_value(F.when(here, F.col("reliability"))).alias("reliability"))
+    out = dense_rank_desc(null_safe_join(rows, more, key, "left"), ["level", "year"], "price_sqm", "price_rank")
+    return out.select(
+        *key, "price_sqm", "price_yoy_pct", "price_since_2010_pct", F.when(F.col("level") == "county", F.col("price_rank")).alias("price_rank"),
+        "primary_premium_pct", "dwellings_sold", "sales_yoy_pct", "national_share_pct", "gross_salary", "sqm_per_monthly_salary",
+        "years_of_work", "affordability_index", "reliability",
+        rank_colour(small_sample_flag("dwellings_sold"), "years_of_work").alias("rank_colour"))
+
+
 def region_totals_as_was(star: Star) -> DataFrame:
     """Sales and population per voivodeship and subregion as counties were classified at the end of each year.
 
@@ -291,6 +351,11 @@ def measures_by_territory_job(spark: SparkSession, root: str) -> DataFrame:
     return measures_by_territory(open_star(spark, root))
 
 
+def measures_of_selection_job(spark: SparkSession, root: str) -> DataFrame:
+    """New dwellings in rural counties from 2015 to 2024."""
+    return measures_of_selection(open_star(spark, root), {"county_type": ["rural"]}, list(range(2015, 2025)), MARKET_PRIMARY)
+
+
 def region_totals_as_was_job(spark: SparkSession, root: str) -> DataFrame:
     """Regional totals under each year's own classification."""
     return region_totals_as_was(open_star(spark, root))
