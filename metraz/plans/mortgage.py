@@ -20,10 +20,12 @@ from metraz.functions.constants import (
     PTI_MID,
 )
 from metraz.functions.expressions import monthly_payment, pti_colour, safe_divide
+from metraz.operators.quantiles import null_safe_join
 from metraz.operators.sizing import broadcast_if_small
 from metraz.plans.analytics import calendar_years, county_year_panel, with_credit
-from metraz.plans.dimensions import axis_rate, param_rate, scenario_grid
+from metraz.plans.dimensions import axis_rate, credit_settings, param_rate, scenario_grid
 from metraz.plans.star import Star, open_star
+from metraz.sources.tables import table_path
 
 BURDEN_COLUMNS = ["property_price", "loan_amount", "monthly_payment", "payment_to_income", "pti_colour"]
 
@@ -95,6 +97,15 @@ def payment_rate_curve(star: Star, year: int = DEFAULT_REPORT_YEAR) -> DataFrame
                                         F.lit(DEFAULT_LOAN_YEARS)).alias("monthly_payment"))
 
 
+def burden_bands() -> list[F.Column]:
+    """Aggregates: counties with a high, medium and low payment-to-income ratio, and those without one."""
+    ratio = F.col("payment_to_income")
+    return [F.count_if(ratio > PTI_HIGH).alias("high_counties"),
+            F.count_if((ratio > PTI_MID) & (ratio <= PTI_HIGH)).alias("medium_counties"),
+            F.count_if(ratio <= PTI_MID).alias("low_counties"),
+            F.count_if(ratio.isNull()).alias("unscored_counties")]
+
+
 def rate_stress_test(star: Star) -> DataFrame:
     """Per year and base rate: counties by mortgage burden of the default loan, and the people in the hardest hit.
 
@@ -107,16 +118,39 @@ def rate_stress_test(star: Star) -> DataFrame:
     scored = mortgage_burden_columns(p, F.col("rate"), F.col("min_down_payment"), F.lit(DEFAULT_LOAN_YEARS),
                                      F.lit(DEFAULT_FLOOR_AREA))
     bands = scored.groupBy("year", "rate").agg(
-        F.count_if(ratio > PTI_HIGH).alias("high_counties"),
-        F.count_if((ratio > PTI_MID) & (ratio <= PTI_HIGH)).alias("medium_counties"),
-        F.count_if(ratio <= PTI_MID).alias("low_counties"),
-        F.count_if(ratio.isNull()).alias("unscored_counties"),
+        *burden_bands(),
         F.sum(F.when(ratio > PTI_HIGH, F.col("population"))).alias("high_population"))
     counts = [c for c in bands.columns if c not in ("year", "rate")]
     return (calendar_years(star).crossJoin(rates).join(bands, ["year", "rate"], "left").fillna(0, counts)
             .select("year", "rate", *counts))
 
 
+def score_loan_scenarios(star: Star, scenarios: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    """In how many counties each scenario is out of reach, strained or affordable in ``year``.
+
+    ``scenarios`` has ``scenario_id``, ``rate``, ``down_payment``, ``loan_years`` and
+    ``floor_area``, of any number of rows; a null setting takes the default
+    scenario's. Equal settings are scored once. Each setting meets the counties
+    where it lies. Counties are sent there if they are few; otherwise Spark pairs
+    both sides partition by partition, so neither has to fit in memory.
+    Bands are those of :func:`rate_stress_test`.
+    """
+    own_share = F.broadcast(credit_settings(star.param_credit).select("min_down_payment"))
+    settings = ["rate", "down_payment", "loan_years", "floor_area"]
+    chosen = scenarios.crossJoin(own_share).select(
+        "scenario_id", F.coalesce(F.col("rate").cast("double"), F.lit(DEFAULT_RATE)).alias("rate"),
+        F.coalesce(F.col("down_payment").cast("double"), "min_down_payment").alias("down_payment"),
+        F.coalesce("loan_years", F.lit(DEFAULT_LOAN_YEARS)).alias("loan_years"),
+        F.coalesce("floor_area", F.lit(DEFAULT_FLOOR_AREA)).alias("floor_area"))
+    panel = county_year_panel(star).filter(F.col("year") == year)
+    counties = with_credit(panel.select("price", "gross_salary"), star).drop("min_down_payment").checkpoint()
+    pairs = chosen.select(*settings).distinct().crossJoin(broadcast_if_small(counties))
+    scored = mortgage_burden_columns(pairs, *map(F.col, settings))
+    bands = scored.groupBy(*settings).agg(*burden_bands(), F.min("payment_to_income").alias("lowest_payment_to_income"))
+    counts = ["high_counties", "medium_counties", "low_counties", "unscored_counties"]
+    return null_safe_join(chosen, bands, settings, "left").fillna(0, counts).select("scenario_id", *counts, "lowest_payment_to_income")
+
+
 # Jobs over the source tables: each opens the star refreshed from ``root``.
 
 def default_mortgage_burden_job(spark: SparkSession, root: str) -> DataFrame:
@@ -133,3 +167,7 @@ def payment_rate_curve_job(spark: SparkSession, root: str, year: int = DEFAULT_R
 
 def rate_stress_test_job(spark: SparkSession, root: str) -> DataFrame:
     return rate_stress_test(open_star(spark, root))
+
+
+def score_loan_scenarios_job(spark: SparkSession, root: str, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
+    return score_loan_scenarios(open_star(spark, root), spark.read.parquet(table_path(root, "loan_scenarios")), year)

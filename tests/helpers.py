@@ -17,7 +17,8 @@ def data_dir(scale: str) -> str:
 
 
 SOURCE_TABLES = ["landing_docs", "variable_catalog", "ingestion_config", "quality_attribute", "credit_parameter",
-                 "admin_units", "ingestion_log", "api_subjects", "api_variables", "api_attributes"]
+                 "admin_units", "ingestion_log", "api_subjects", "api_variables", "api_attributes",
+                 "subregion_docs", "loan_scenarios"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
