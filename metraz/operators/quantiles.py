@@ -2,14 +2,16 @@
 
 Values are first reduced to the different ones with their counts, which
 Spark combines before the shuffle. However many rows share a value, such as
-a zero for a missing figure, it then is one row; the middle of a group is
-read from running counts. Approximate medians use Spark's mergeable
-percentile sketch.
+a zero for a missing figure, it then is one row. The different values of a
+group are then counted in narrow ranges. Running counts over the ranges tell
+in which one the middle lies, or how many values are above each range, so that
+only values of one range are ever sorted together. Approximate medians use
+Spark's mergeable percentile sketch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows without a value to rank are dealt to this many join keys.
@@ -26,6 +28,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str =
     return left.join(r, cond, how).drop(*[f"__r_{c}" for c in on])
 
 
+def value_range(value: str) -> Column:
+    """Number of the narrow range that a value lies in, rising with the value; each is about a thousandth of its values wide."""
+    v = F.col(value).cast("double")
+    return F.when(F.isnan(v), F.lit(float("inf"))).otherwise(F.signum(v) * F.floor(F.log1p(F.abs(v)) * 1000))
+
+
 def median_of_counts(counts: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
     """Exact median per group of values given with their counts.
 
@@ -34,15 +42,25 @@ def median_of_counts(counts: DataFrame, groups: list[str], value: str, out: str)
     value or the mean of the two middle ones, null for a group without real
     figures. Every group gets a row; null values count as absent.
     """
+    present = F.when(F.col(value).isNotNull(), F.col("n")).otherwise(0)
+    counted = counts.select(*groups, value, present.alias("__n"), "known", value_range(value).alias("__range"))
     whole = Window.partitionBy(*groups)
-    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.when(F.col(value).isNotNull(), F.col("n")).otherwise(0)
-    located = (counts.withColumn("__n", n).withColumn("__upto", F.sum("__n").over(upto))
-               .withColumn("__all", F.sum("__n").over(whole)))
-    middle = ((F.col("__n") > 0) & (F.col("__upto") > F.floor((F.col("__all") - 1) / 2))
-              & (F.col("__upto") - F.col("__n") <= F.floor(F.col("__all") / 2)))
-    return located.groupBy(*groups).agg(
-        F.when(F.sum("known") > 0, F.avg(F.when(middle, F.col(value)))).alias(out))
+    upto = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = (counted.groupBy(*groups, "__range").agg(F.sum("__n").alias("__in"), F.sum("known").alias("__known"))
+              .withColumn("__before", F.sum("__in").over(upto) - F.col("__in"))
+              .withColumn("__all", F.sum("__in").over(whole)).withColumn("__known", F.sum("__known").over(whole)))
+
+    def holds_middle(before: Column, n: Column) -> Column:
+        return (n > 0) & (before + n > F.floor((F.col("__all") - 1) / 2)) & (before <= F.floor(F.col("__all") / 2))
+
+    chosen = ranges.filter(holds_middle(F.col("__before"), F.col("__in")) | (F.col("__all") == 0))
+    # Both uses of the counts read all of their columns, so that Spark computes them once.
+    inside = null_safe_join(counted.filter("known >= 0"), chosen, [*groups, "__range"])
+    running = F.sum("__n").over(Window.partitionBy(*groups, "__range").orderBy(value)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    located = inside.withColumn("__upto", F.col("__before") + running)
+    middle = holds_middle(F.col("__upto") - F.col("__n"), F.col("__n"))
+    return located.groupBy(*groups).agg(F.when(F.max("__known") > 0, F.avg(F.when(middle, F.col(value)))).alias(out))
 
 
 def zero_filled_median(df: DataFrame, groups: list[str], value: str, out: str,
@@ -97,9 +115,14 @@ def dense_rank_desc(df: DataFrame, groups: list[str], value: str, out: str) -> D
     dealt over many join keys, so that they don't meet in one task.
     """
     known = F.col(value).isNotNull()
-    ranks = (df.filter(known).select(*groups, F.col(value).alias("__value")).distinct()
-             .withColumn(out, F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("__value"))))
-             .withColumn("__deal", F.lit(0)))
+    values = (df.filter(known).select(*groups, F.col(value).alias("__value")).distinct()
+              .withColumn("__range", value_range("__value")))
+    higher = Window.partitionBy(*groups).orderBy(F.desc("__range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (values.groupBy(*groups, "__range").agg(F.count(F.lit(1)).alias("__in"))
+              .withColumn("__above", F.coalesce(F.sum("__in").over(higher), F.lit(0))))
+    inside = F.row_number().over(Window.partitionBy(*groups, "__range").orderBy(F.desc("__value")))
+    ranks = (null_safe_join(values, ranges, [*groups, "__range"]).withColumn(out, (F.col("__above") + inside).cast("int"))
+             .select(*groups, "__value", out, F.lit(0).alias("__deal")))
     dealt = (df.withColumn("__value", F.col(value))
              .withColumn("__deal", F.when(known, 0).otherwise(1 + F.pmod(F.xxhash64(*df.columns), F.lit(_UNRANKED_KEYS)))
                          .cast("int")))
