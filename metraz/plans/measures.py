@@ -15,6 +15,8 @@ The rules follow how a report evaluates them:
   price is the zero-filled median of the county prices in scope.
 - The national share divides by the same measure with territory filters
   and territory grouping removed.
+
+``compared_measures`` adds growth, affordability, premium, rank and colours.
 """
 
 from __future__ import annotations
@@ -194,6 +196,56 @@ def measures_at(star: Star, by: list[str], filters: dict[str, list] | None = Non
         "completeness_pct", F.col("counties_with_gaps").cast("long").alias("counties_with_gaps"))
 
 
+def compared_measures(star: Star, by: list[str], filters: dict[str, list] | None = None) -> DataFrame:
+    """:func:`measures_at` with what the report compares across years, markets and the country.
+
+    ``by`` must hold ``year``. A year filter picks rows only: growth looks at the
+    prior year and at 2010 whether chosen or not. Beside the measures themselves:
+    their prior-year values and growth, ``price_since_2010_pct``, ``net_salary``,
+    ``sqm_per_monthly_salary``, ``years_of_work``, ``affordability_index`` (the country
+    without territory filters being 100), ``growth_ratio`` (price growth since 2010
+    over salary growth), ``primary_premium_pct`` (the dearest new-build against the
+    dearest resale county price at total size), ``price_rank`` among the rows of a
+    year, the shared ``reliability`` band and ``rank_colour``.
+    """
+    if "year" not in by:
+        raise ValueError("comparing years needs them in by")
+    filters = dict(filters or {})
+    years = filters.pop("year", None)
+    series, shared = [c for c in by if c != "year"], [c for c in by if c not in TERRITORY_COLUMNS]
+    everywhere = {c: v for c, v in filters.items() if c not in TERRITORY_COLUMNS}
+
+    rows = measures_at(star, by, filters)
+    for value, short in (("price_sqm", "price"), ("dwellings_sold", "sales"), ("gross_salary", "salary")):
+        rows = prior(rows, series, value, f"{value}_py").withColumn(f"{short}_yoy_pct", growth(value, f"{value}_py"))
+    rows = base_by(base_by(rows, series, "price_sqm", "__price"), series, "gross_salary", "__salary")
+    rows = with_credit(rows, star).withColumn("net_salary", F.col("gross_salary") * F.col("net_to_gross"))
+    country = with_credit(measures_at(star, shared, everywhere), star).select(
+        *shared, safe_divide(F.col("gross_salary") * F.col("net_to_gross"), "price_sqm").alias("__country"))
+    own = safe_divide("net_salary", "price_sqm")
+
+    def dearest(market: str) -> F.Column:
+        return F.max(F.when(F.col("market_type") == market, F.col("median_price_sqm")))
+
+    cells = _labelled_cells(slice_star(star, {**filters, "market_type": [MARKET_PRIMARY, MARKET_SECONDARY], "size_range": [TOTAL]}))
+    pair_by = [c for c in by if c not in ("market_type", "size_range")]
+    premium = cells.groupBy(*pair_by).agg(growth(dearest(MARKET_PRIMARY), dearest(MARKET_SECONDARY)).alias("primary_premium_pct"))
+    bands = (_labelled_cells(slice_star(star, _scope_filters(by, filters)))
+             .join(F.broadcast(star.dim_reliability.select("reliability_sk", "reliability")), "reliability_sk")
+             .groupBy(*by).agg(single_value("reliability").alias("reliability")))
+    rows = null_safe_join(null_safe_join(null_safe_join(rows, country, shared, "left"), premium, pair_by, "left"), bands, by, "left")
+    if years is not None:
+        rows = rows.filter(F.col("year").isin(years))
+    rows = (rows.withColumn("price_since_2010_pct", growth("price_sqm", "__price"))
+            .withColumn("sqm_per_monthly_salary", own)
+            .withColumn("years_of_work", years_of_work(F.col("price_sqm"), F.col("net_salary")))
+            .withColumn("affordability_index", F.lit(100.0) * safe_divide(own, "__country"))
+            .withColumn("growth_ratio", safe_divide(safe_divide("price_sqm", "__price"), safe_divide("gross_salary", "__salary")))
+            .withColumn("rank_colour", rank_colour("small_sample_flag", "years_of_work"))
+            .drop("__price", "__salary", "__country", "net_to_gross", "bank_margin", "min_down_payment"))
+    return dense_rank_desc(rows, shared, "price_sqm", "price_rank")
+
+
 def _national_sales(star: Star, by: list[str], scoped: dict[str, list]) -> DataFrame:
     """Sales with territory filters and territory grouping removed (the share's denominator)."""
     keep = {c: v for c, v in scoped.items() if c not in TERRITORY_COLUMNS}

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import data_dir, same_value
 from metraz.plans import analytics
-from metraz.plans.measures import measures_at, slice_star
+from metraz.plans.measures import compared_measures, measures_at, measures_by_territory, measures_of_selection, slice_star
 from metraz.plans.star import open_star
 
 
@@ -96,3 +96,38 @@ def test_slice_rejects_unknown_columns(spark):
     star = open_star(spark, data_dir("sf0.01"))
     with pytest.raises(ValueError):
         slice_star(star, {"colour": ["red"]})
+
+
+SHARED = ["price_sqm", "price_yoy_pct", "price_since_2010_pct", "dwellings_sold", "sales_yoy_pct", "national_share_pct", "gross_salary",
+          "sqm_per_monthly_salary", "years_of_work", "affordability_index"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_compared_measures_match_the_fixed_levels(spark, scale):
+    star = open_star(spark, data_dir(scale))
+    levels = measures_by_territory(star).filter("market_type = 'total' and size_range = 'total'").checkpoint()
+    for by, level, code in ((["year"], "country", None), (["voivodeship", "year"], "voivodeship", "voivodeship")):
+        expected = keyed(levels.filter(f"level = '{level}'"), "code", "year")
+        got = compared_measures(star, by).collect()
+        assert len(got) == len(expected)
+        for r in got:
+            for c in SHARED:
+                assert_close(r[c], expected[r[code] if code else None, r["year"]][c], (by, c, r["year"]))
+
+
+def test_compared_measures_under_filters(spark):
+    star = open_star(spark, data_dir("sf0.01"))
+    choice = {"county_type": ["rural"]}
+    expected = keyed(measures_of_selection(star, choice, [2016, 2020], "primary"), "level", "code", "year")
+    filters = {**choice, "year": [2016, 2020], "market_type": ["primary"]}
+    for by, level, code in ((["year"], "selection", None), (["voivodeship", "year"], "voivodeship", "voivodeship"),
+                            (["teryt_code", "year"], "county", "teryt_code")):
+        got = compared_measures(star, by, filters).collect()
+        assert len(got) == sum(k[0] == level for k in expected)
+        for r in got:
+            e = expected[level, r[code] if code else None, r["year"]]
+            for c in [*SHARED, "primary_premium_pct", "reliability", "rank_colour", *(["price_rank"] if level == "county" else [])]:
+                assert_close(r[c], e[c], (by, c, r["year"], r[code] if code else None))
+    with pytest.raises(ValueError, match="years"):
+        compared_measures(star, ["voivodeship"])
+    assert measures_of_selection(star, {"teryt_code": ["none"]}).count() == 0
