@@ -78,14 +78,14 @@ def embedding_links(rows: DataFrame, cosine: float = 0.95, recall: float = 0.995
     the smallest id reachable by links and ``kept`` marks the vector that has
     it. Vectors that are null, empty, zero or hold null or non-finite values
     link with nothing, nor do vectors of different lengths. Ids should be
-    unique; rows without id are left out.
+    unique; rows without id keep a row without links, and are kept.
 
     Equal vectors are taken together first. Several tables of sign bits then
     bring likely pairs into one bucket, where every pair is checked. Buckets
     over ``BLOCK_ROWS`` vectors are dealt out as pairs of blocks. What leaves a
     task is a count and at most one link for each vector, never the pairs.
     """
-    vectors = cut_lineage(_unit_vectors(rows, id_col, vector_col).filter("vec_id is not null"))
+    vectors = cut_lineage(_unit_vectors(rows, id_col, vector_col).withColumn("digest", F.when(F.col("vec_id").isNotNull(), F.col("digest"))))
     classes = cut_lineage(vectors.filter("digest is not null").groupBy("digest").agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")))
     bits, tables = hash_shape(classes.count(), cosine, recall)
@@ -142,7 +142,7 @@ def embedding_links(rows: DataFrame, cosine: float = 0.95, recall: float = 0.995
     return (vectors.select("vec_id", "digest").join(labels, "digest", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:

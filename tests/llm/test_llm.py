@@ -186,6 +186,20 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
         assert all(got[1000 + i]["n_links"] == 0 and got[1000 + i]["kept"] for i in range(len(odd)))
 
 
+def test_default_recall_at_the_limit_and_rows_without_id(spark):
+    rng = np.random.default_rng(4)
+    a = rng.standard_normal((1500, 48))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    side = rng.standard_normal(a.shape)
+    side -= (side * a).sum(1, keepdims=True) * a
+    b = 0.9501 * a + np.sqrt(1 - 0.9501 ** 2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    data = [(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))] + [(None, a[0].tolist())] * 2
+    got = embedding_dedup.embedding_links(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()
+    assert len(got) == len(data)
+    assert sum(r["component_id"] == r["vec_id"] - 1500 for r in got if r["vec_id"] is not None and r["vec_id"] >= 1500) >= 0.99 * 1500
+    assert [(r["n_links"], r["component_id"], r["kept"]) for r in got if r["vec_id"] is None] == [(0, None, True)] * 2
+
+
 def test_shard_shares_are_even_and_stay_when_one_leaves(docs):
     names = [f"s{i}" for i in range(10)]
     table = sharding.shard_table(names)
