@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metraz.llm.batches import cut_lineage, read, text_slices
-from metraz.llm.codec import ENCODE_BYTES, codec_of
+from metraz.llm.codec import codec_of
 from metraz.llm.token_counts import tokenizer_file
 
 Packing = list[list[int]]
+#: Text encoded at once: only ids are kept here, so slices can be larger than where texts are decoded too.
+SLICE_BYTES = 8 << 20
 
 
 def best_fit(bins: Packing, items: list[int], lengths: list[int], capacity: int) -> Packing:
@@ -157,7 +159,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int = 1, capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
-        for part in text_slices(batches, max_bytes=ENCODE_BYTES):
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             rows = [(doc, start // capacity, start, min(capacity, len(ids) // 4 - start),
                      ids[4 * start:4 * (start + capacity)])
                     for doc, ids in zip(part["doc_id"].to_pylist(), (i + end for i in codec.encode(part["text"])))
