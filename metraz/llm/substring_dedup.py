@@ -18,6 +18,8 @@ from metraz.llm.batches import as_bytes, cut_lineage, read, text_slices, whole_g
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(rb"[^ \t-\r]+")
 _SLICE = 8 << 20
+#: A bucket's windows are compared in this many parts (as a power of two), by their hash, to save memory.
+_PART_BITS = 3
 #: What tells a row from others: its id, and a digest of its text in case different texts share the id.
 _ROW = np.dtype([("id", "<i8"), ("digest", "<i8")])
 _SHARE = "bucket int, keys binary, at binary, docs binary, begins binary"
@@ -113,12 +115,17 @@ def _meet(shares: DataFrame, buckets: int, kind: type, choose: Callable[..., np.
                 owners.append((owner + known).astype(np.int32))
                 known += len(docs[-1])
                 places.append((at - begins[owner]).astype(np.int32))
-            key, rows, owner, place = map(np.concatenate, (keys, docs, owners, places))
-            order = np.argsort(key, kind="stable")
-            key, owner, place = key[order], owner[order], place[order]
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            picked = choose(starts, np.diff(np.append(starts, len(key))), rows["id"][owner], place)
-            yield _replies(rows[owner[picked]], place[picked], buckets)
+            keys, rows, owners, places = map(np.concatenate, (keys, docs, owners, places))
+            part = (keys >> kind(8 * keys.itemsize - _PART_BITS)).astype(np.uint8)
+            for number in range(1 << _PART_BITS):
+                order = np.flatnonzero(part == number)
+                if not order.size:
+                    continue
+                order = order[np.argsort(keys[order], kind="stable")]
+                key, owner, place = keys[order], owners[order], places[order]
+                starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+                picked = choose(starts, np.diff(np.append(starts, len(key))), rows["id"][owner], place)
+                yield _replies(rows[owner[picked]], place[picked], buckets)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "reply", min_rows=1):
