@@ -116,6 +116,7 @@ def _meet(shares: DataFrame, buckets: int, kind: type, choose: Callable[..., np.
                 known += len(docs[-1])
                 places.append((at - begins[owner]).astype(np.int32))
             keys, rows, owners, places = map(np.concatenate, (keys, docs, owners, places))
+            found = []
             part = (keys >> kind(8 * keys.itemsize - _PART_BITS)).astype(np.uint8)
             for number in range(1 << _PART_BITS):
                 order = np.flatnonzero(part == number)
@@ -125,7 +126,8 @@ def _meet(shares: DataFrame, buckets: int, kind: type, choose: Callable[..., np.
                 key, owner, place = keys[order], owners[order], places[order]
                 starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
                 picked = choose(starts, np.diff(np.append(starts, len(key))), rows["id"][owner], place)
-                yield _replies(rows[owner[picked]], place[picked], buckets)
+                found.append((rows[owner[picked]], place[picked]))
+            yield _replies(*map(np.concatenate, zip(*found)), buckets)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "reply", min_rows=1):
