@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metraz.llm.batches import as_bytes, cut_lineage, read, text_slices, whole_groups
+from metraz.llm.batches import as_bytes, cut_lineage, read, text_slices
 
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(rb"[^ \t-\r]+")
 _SLICE = 8 << 20
-#: A bucket's windows are compared in this many parts (as a power of two), by their hash, to save memory.
-_PART_BITS = 3
+#: Windows are dealt to buckets by their hash; a task holds one bucket, the windows of about this much text.
+_BUCKET_BYTES = 32 << 20
 #: What tells a row from others: its id, and a digest of its text in case different texts share the id.
 _ROW = np.dtype([("id", "<i8"), ("digest", "<i8")])
 _SHARE = "bucket int, keys binary, at binary, docs binary, begins binary"
@@ -80,68 +80,119 @@ def _by_row(rows: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows[first], first, place[order]
 
 
-def _shares(keys: np.ndarray, at: np.ndarray, ids: np.ndarray, begins: np.ndarray, buckets: int,
-            kind: type) -> pa.RecordBatch:
-    """Deal windows to buckets by their hash: one row per bucket with hashes, places and the documents they lie in."""
+def _group_starts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal sorted keys begins, and its length."""
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return starts, np.diff(np.append(starts, len(keys)))
+
+
+def settle_blocks(keys: np.ndarray, docs: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of a slice are hits among its own documents, and which to compare with other slices.
+
+    A window that two documents of the slice share is a hit wherever it stands.
+    Two occurrences speak for it elsewhere: the smallest document in which it is
+    an indexed block, and the largest document.
+    """
+    order = np.argsort(keys)
+    starts, sizes = _group_starts(keys[order])
+    hit = np.zeros(len(keys), bool)
+    if len(keys):
+        least, most = (f.reduceat(docs[order], starts) for f in (np.minimum, np.maximum))
+        hit[order] = np.repeat(least < most, sizes)
+    sent = ~hit
+    shared = np.flatnonzero(hit)
+    shared = shared[np.lexsort((docs[shared], keys[shared]))]
+    starts, sizes = _group_starts(keys[shared])
+    sent[shared[starts + sizes - 1]] = True
+    blocks = shared[indexed[shared]]
+    sent[blocks[_group_starts(keys[blocks])[0]]] = True
+    return hit, sent
+
+
+def settle_windows(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows of a slice repeat a smaller document of the slice, and which to compare with other slices."""
+    order = np.argsort(keys)
+    starts, sizes = _group_starts(keys[order])
+    repeat = np.zeros(len(keys), bool)
+    if len(keys):
+        repeat[order] = docs[order] > np.repeat(np.minimum.reduceat(docs[order], starts), sizes)
+    return repeat, ~repeat
+
+
+def _shares(keys: np.ndarray, at: np.ndarray, ids: np.ndarray, begins: np.ndarray, buckets: int, kind: type,
+            settle: Callable[..., tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Deal windows to buckets by their hash: one row per bucket with hashes, places and the documents they lie in.
+
+    ``settle`` gets the hash, document and place of each window and tells which
+    are found within the slice and which other slices have to see. The found
+    ones travel in one row without hashes, so that a passage that very many
+    documents share is no larger in its bucket than any other.
+    """
+    owner = np.searchsorted(begins, at, side="right") - 1
+    found, sent = settle(keys, ids["id"][owner], at - begins[owner])
+    rows = []
+
+    def add(bucket: int, hashes: bytes, places: np.ndarray) -> None:
+        used = np.unique(np.searchsorted(begins, places, side="right") - 1)
+        rows.append((bucket, hashes, _planes(places), ids[used].tobytes(), _planes(begins[used])))
+
+    if found.any():
+        first = owner[np.argmax(found)]
+        add(int((ids["id"][first] ^ ids["digest"][first]) % buckets), b"", at[found])
+    keys, at = keys[sent], at[sent]
     bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
     order = np.argsort(bucket.astype(np.int32), kind="stable")
     keys, at = keys[order].astype(kind), at[order]
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    rows = []
     for b, (s, e) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
         if e > s:
-            used = np.unique(np.searchsorted(begins, at[s:e], side="right") - 1)
-            rows.append((b, keys[s:e].tobytes(), _planes(at[s:e]), ids[used].tobytes(), _planes(begins[used])))
+            add(b, keys[s:e].tobytes(), at[s:e])
     kinds = [pa.int32(), *[pa.binary()] * 4]
     return pa.RecordBatch.from_arrays(
         [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["bucket", "keys", "at", "docs", "begins"])
 
 
 def _meet(shares: DataFrame, buckets: int, kind: type, choose: Callable[..., np.ndarray]) -> DataFrame:
-    """Bring equal windows of all documents together; per document, the places of the windows ``choose`` picks.
+    """Bring equal windows of all slices together; per document, the places of the windows found or chosen.
 
     ``choose`` gets for windows sorted by hash: the group's first index of each, its document and its place.
     """
 
-    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "bucket", min_rows=1):
-            keys, docs, owners, places, known = [], [], [], [], 0
-            for row in range(table.num_rows):
-                k, a, d, b = (table[c][row].as_py() for c in ("keys", "at", "docs", "begins"))
-                at, begins = _from_planes(a), _from_planes(b)
-                owner = np.searchsorted(begins, at, side="right") - 1
-                keys.append(np.frombuffer(k, kind))
-                docs.append(np.frombuffer(d, _ROW))
-                owners.append((owner + known).astype(np.int32))
-                known += len(docs[-1])
-                places.append((at - begins[owner]).astype(np.int32))
-            keys, rows, owners, places = map(np.concatenate, (keys, docs, owners, places))
-            found = []
-            part = (keys >> kind(8 * keys.itemsize - _PART_BITS)).astype(np.uint8)
-            for number in range(1 << _PART_BITS):
-                order = np.flatnonzero(part == number)
-                if not order.size:
-                    continue
-                order = order[np.argsort(keys[order], kind="stable")]
-                key, owner, place = keys[order], owners[order], places[order]
-                starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-                picked = choose(starts, np.diff(np.append(starts, len(key))), rows["id"][owner], place)
-                found.append((rows[owner[picked]], place[picked]))
-            yield _replies(*map(np.concatenate, zip(*found)), buckets)
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "reply", min_rows=1):
-            rows = np.concatenate([np.repeat(np.frombuffer(d, _ROW), np.frombuffer(n, np.int32))
-                                   for d, n in zip(table["docs"].to_pylist(), table["sizes"].to_pylist())])
-            place = np.concatenate([np.frombuffer(p, np.int32) for p in table["places"].to_pylist()])
-            rows, first, place = _by_row(rows, place)
-            places = [_planes(p) for p in np.split(place, first[1:])]
-            yield pa.RecordBatch.from_arrays([*(pa.array(rows[c].copy(), pa.int64()) for c in _ROW.names), pa.array(places, pa.binary())],
-                                             ["__id", "__digest", "__places"])
-
-    found = (shares.repartition("bucket").sortWithinPartitions("bucket")
-             .mapInArrow(met, "reply int, docs binary, sizes binary, places binary"))
-    return found.repartition("reply").sortWithinPartitions("reply").mapInArrow(gathered, "__id long, __digest long, __places binary")
+    def met(table: pa.Table) -> pa.Table:
+        keys, docs, owners, places, known, found = [], [], [], [], 0, []
+        for row in range(table.num_rows):
+            k, a, d, b = (table[c][row].as_py() for c in ("keys", "at", "docs", "begins"))
+            at, begins, rows = _from_planes(a), _from_planes(b), np.frombuffer(d, _ROW)
+            owner = np.searchsorted(begins, at, side="right") - 1
+            place = (at - begins[owner]).astype(np.int32)
+            if not k:
+                found.append((rows[owner], place))
+                continue
+            keys.append(np.frombuffer(k, kind))
+            docs.append(rows)
+            owners.append((owner + known).astype(np.int32))
+            known += len(rows)
+            places.append(place)
+        if keys:
+            order = np.argsort(np.concatenate(keys), kind="stable")
+            key, owner, place = (np.concatenate(x)[order] for x in (keys, owners, places))
+            rows = np.concatenate(docs)
+            starts, sizes = _group_starts(key)
+            picked = choose(starts, sizes, rows["id"][owner], place)
+            found.append((rows[owner[picked]], place[picked]))
+        return pa.Table.from_batches([_replies(*map(np.concatenate, zip(*found)), buckets)])
+
+    def gathered(table: pa.Table) -> pa.Table:
+        rows = np.concatenate([np.repeat(np.frombuffer(d, _ROW), np.frombuffer(n, np.int32))
+                               for d, n in zip(table["docs"].to_pylist(), table["sizes"].to_pylist())])
+        place = np.concatenate([np.frombuffer(p, np.int32) for p in table["places"].to_pylist()])
+        rows, first, place = _by_row(rows, place)
+        places = [_planes(p) for p in np.split(place, first[1:])]
+        return pa.table([*(pa.array(rows[c].copy(), pa.int64()) for c in _ROW.names), pa.array(places, pa.binary())],
+                        ["__id", "__digest", "__places"])
+
+    found = shares.groupBy("bucket").applyInArrow(met, "reply int, docs binary, sizes binary, places binary")
+    return found.groupBy("reply").applyInArrow(gathered, "__id long, __digest long, __places binary")
 
 
 def _replies(rows: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -169,10 +220,12 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
     they are the index. All rolling windows of that length probe it. Any
     repeat of ``window`` words holds a whole block of the earlier document, so
     only windows around a hit, on either side, can repeat; these are then
-    compared in full. No pair of documents is ever formed.
+    compared in full. No pair of documents is ever formed. Each slice of text
+    settles what its own documents share before anything is shuffled.
     """
     block = window // 2
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // _BUCKET_BYTES))
     texts = docs.select(F.col(id_col).cast("long").alias("__id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("__digest")).filter(
         "__id is not null and text is not null")
@@ -184,7 +237,8 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             left = np.repeat(begins + sizes, sizes) - np.arange(len(hashes))
             at = np.flatnonzero(left >= block)
             real = sizes > 0
-            yield _shares(rolling(hashes, block)[at], at, _row_keys(part, "__id")[real], begins[real], buckets, np.uint32)
+            yield _shares(rolling(hashes, block)[at], at, _row_keys(part, "__id")[real], begins[real], buckets, np.uint32,
+                          lambda keys, doc, place: settle_blocks(keys, doc, place % block == 0))
 
     def hits(starts: np.ndarray, sizes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
         indexed = place % block == 0
@@ -205,7 +259,8 @@ def repeated_windows(docs: DataFrame, window: int = 50, id_col: str = "doc_id",
             left = np.repeat(begins + sizes, sizes) - np.arange(len(hashes))
             at = np.flatnonzero((np.cumsum(change[:-1]) > 0) & (left >= window))
             real = sizes > 0
-            yield _shares(rolling(hashes, window)[at], at, _row_keys(part, id_col)[real], begins[real], buckets, np.uint64)
+            yield _shares(rolling(hashes, window)[at], at, _row_keys(part, id_col)[real], begins[real], buckets, np.uint64,
+                          lambda keys, doc, place: settle_windows(keys, doc))
 
     def later(starts: np.ndarray, sizes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
         return doc > np.repeat(np.minimum.reduceat(doc, starts), sizes)

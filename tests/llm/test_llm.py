@@ -329,3 +329,31 @@ def test_winnowing_keeps_the_rightmost_least_hash_of_each_window(spark):
             keep += [at] * (at not in keep)
         assert got[i]["fingerprint_positions"] == keep
         assert got[i]["fingerprint"] == [hashed[i, j] for j in keep]
+
+
+def test_a_passage_in_most_documents_is_cut_from_all_but_the_first(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SLICE", 4000)
+    rng = random.Random(11)
+    shared = " ".join(f"s{i}" for i in range(70))
+    own = [" ".join(f"d{d}w{i}" for i in range(rng.randint(0, 90))) for d in range(300)]
+    rows = [(d, f"{own[d]} {shared} {own[-d]}" if d % 3 else own[d]) for d in rng.sample(range(300), 300)]
+    got = {r["doc_id"]: r for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    words = {d: t.split() for d, t in rows}
+    first = {}
+    for d in sorted(words):
+        for i in range(len(words[d]) - 49):
+            first.setdefault(tuple(words[d][i:i + 50]), d)
+    for d, w in words.items():
+        gone = {j for i in range(len(w) - 49) if first[tuple(w[i:i + 50])] < d for j in range(i, i + 50)}
+        assert got[d]["n_removed"] == len(gone)
+        assert got[d]["text"].split() == [x for j, x in enumerate(w) if j not in gone]
+
+
+def test_a_slice_sends_a_shared_block_at_most_twice():
+    keys = np.array([7] * 1000 + [1, 2, 3], np.uint64)
+    docs = np.concatenate([np.arange(1000), [5, 6, 7]])
+    hit, sent = substring_dedup.settle_blocks(keys, docs, docs % 25 == 4)
+    assert hit[:1000].all() and not hit[1000:].any()
+    assert np.flatnonzero(sent).tolist() == [4, 999, 1000, 1001, 1002]
+    repeat, sent = substring_dedup.settle_windows(keys, docs)
+    assert np.flatnonzero(sent).tolist() == [0, 1000, 1001, 1002] and (repeat == ~sent).all()
