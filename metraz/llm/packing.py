@@ -184,5 +184,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The packing of the documents that earlier stages kept."""
+    """The packing of the documents that earlier stages kept.
+
+    A null or empty text takes one token, its end. Rows without id and repeated
+    rows are packed like any others. No documents give no rows.
+    """
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))

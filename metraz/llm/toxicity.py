@@ -243,6 +243,10 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that score below the threshold."""
+    """The documents that score below the threshold.
+
+    Null and empty texts stay, and so do rows without id. Repeated rows are
+    judged alike. Without both toxic and clean labels every document stays.
+    """
     score = toxicity_score(docs, read(spark, root, "labels"))
     return docs.withColumn("__score", score).filter(F.col("__score") < THRESHOLD).select(*docs.columns)
