@@ -21,7 +21,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written and read again before the next stage."""
+    """Apply all stages to the documents; each result is written and read again before the next stage.
+
+    Of repeated rows, and of null and empty texts, one stays. Rows without id are judged by their text.
+    """
     folder = new_run_dir(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
