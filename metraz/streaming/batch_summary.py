@@ -10,7 +10,7 @@ from metraz.sources.tables import new_run_dir, stream_path
 
 
 def start_batch_summary(spark: SparkSession, log_source: str, target: str, checkpoint: str,
-                        files_per_trigger: int = 1, available_now: bool = True):
+                        files_per_trigger: int | None = None, available_now: bool = True):
     """Start the stream: read log files in storage order and keep the summary table current.
 
     The aggregation state holds one row per batch id and has no watermark,
@@ -18,11 +18,14 @@ def start_batch_summary(spark: SparkSession, log_source: str, target: str, check
     state live in ``checkpoint``; a restart resumes after the last
     committed micro-batch, neither losing nor double counting entries.
     After each micro-batch the whole summary (one row per batch id) is
-    written to ``target``.
+    written to ``target``. A micro-batch takes all new files, or at most
+    ``files_per_trigger``: each one updates every partition of the state and
+    reports on it to the driver, so few large ones cost far less than many small ones.
     """
-    entries = (spark.readStream.schema(INGESTION_LOG)
-               .option("maxFilesPerTrigger", files_per_trigger)
-               .parquet(log_source))
+    reader = spark.readStream.schema(INGESTION_LOG)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    entries = reader.parquet(log_source)
 
     def write(summary: DataFrame, _batch_id: int) -> None:
         summary.write.mode("overwrite").parquet(target)
@@ -36,7 +39,7 @@ def start_batch_summary(spark: SparkSession, log_source: str, target: str, check
 
 
 def stream_batch_summary(spark: SparkSession, log_source: str, target: str, checkpoint: str,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """Consume every log file available now and return the maintained summary."""
     query = start_batch_summary(spark, log_source, target, checkpoint, files_per_trigger)
     query.awaitTermination()

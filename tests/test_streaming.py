@@ -105,6 +105,15 @@ def test_batch_summary_stream_equals_batch(spark):
     assert_same_rows(got.columns, got.collect(), expected.columns, expected.collect())
 
 
+def test_batch_summary_stream_takes_waiting_files_together(spark):
+    """Each micro-batch updates the whole state, so many small files must not make many of them."""
+    log = read_table(spark, data_dir("sf0.01"), "ingestion_log")
+    parts = _split_into_files(log, tempfile.mkdtemp(prefix="stage-", dir="/tmp"), "log_id", 4)
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    stream_batch_summary(spark, _source_with(parts), f"{run}/summary", f"{run}/ck")
+    assert [f for f in os.listdir(f"{run}/ck/commits") if f.isdigit()] == ["0"]
+
+
 def test_unknown_status_stops_the_stream_before_its_batch(spark):
     good = [page(1, D(2020, 1, 6), 731111, [(county(1), "Alfa", [(2018, 5000.0, 1)])])]
     bad = [page(2, D(2020, 2, 3), 731111, [(county(1), "Alfa", [(2018, 7000.0, 999)])])]
