@@ -8,7 +8,7 @@ scenarios and is never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metraz.functions.constants import (
@@ -20,13 +20,14 @@ from metraz.functions.constants import (
     PTI_MID,
 )
 from metraz.functions.expressions import monthly_payment, pti_colour, safe_divide
-from metraz.operators.quantiles import null_safe_join
 from metraz.operators.sizing import broadcast_if_small
 from metraz.plans.analytics import calendar_years, county_year_panel, with_credit
 from metraz.plans.dimensions import axis_rate, credit_settings, param_rate, scenario_grid
 from metraz.plans.star import Star, open_star
 from metraz.sources.tables import table_path
 
+#: Counties are looked up by price per income in bands of about a ten-thousandth of it.
+_BANDS = 10_000
 BURDEN_COLUMNS = ["property_price", "loan_amount", "monthly_payment", "payment_to_income", "pti_colour"]
 
 
@@ -125,30 +126,85 @@ def rate_stress_test(star: Star) -> DataFrame:
             .select("year", "rate", *counts))
 
 
+def ratio_bands(counties: DataFrame) -> DataFrame:
+    """Counties by price per income, to find how many lie beyond a limit without comparing it with each.
+
+    ``counties`` has ``price``, ``income``, their quotient ``per_income`` and the number ``n`` of
+    such counties. A row per ``side`` (sign of the quotient) and ``band`` of its size,
+    gaps included, has the counties in and next to the band (``near``) and the number of those ``beyond``.
+    """
+    size = F.abs("per_income")
+    bands = (counties.filter(size > 0)
+             .groupBy(F.signum("per_income").alias("side"), F.floor(F.log(size) * _BANDS).alias("band"))
+             .agg(F.sum("n").alias("n"), F.collect_list(F.struct("price", "income", "n")).alias("members")))
+    grid = (bands.groupBy("side").agg(F.min("band").alias("first"), F.max("band").alias("last"))
+            .select("side", F.explode(F.sequence(F.col("first") - 1, F.col("last") + 1)).alias("band")))
+    downwards = Window.partitionBy("side").orderBy(F.desc("band"))
+    return grid.join(bands, ["side", "band"], "left").select(
+        "side", "band", F.coalesce(F.sum("n").over(downwards.rowsBetween(Window.unboundedPreceding, -2)), F.lit(0)).alias("beyond"),
+        F.flatten(F.collect_list("members").over(downwards.rowsBetween(-1, 1))).alias("near"))
+
+
 def score_loan_scenarios(star: Star, scenarios: DataFrame, year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
     """In how many counties each scenario is out of reach, strained or affordable in ``year``.
 
     ``scenarios`` has ``scenario_id``, ``rate``, ``down_payment``, ``loan_years`` and
     ``floor_area``, of any number of rows; a null setting takes the default
-    scenario's. Equal settings are scored once. Each setting meets the counties
-    where it lies. Counties are sent there if they are few; otherwise Spark pairs
-    both sides partition by partition, so neither has to fit in memory.
+    scenario's. A county's ratio is its price per income times a factor of the
+    scenario. So a limit on the ratio is one on price per income, looked up in
+    :func:`ratio_bands`; only counties next to it are computed, which keeps the
+    bands exact. The work grows with the scenarios, not with scenarios times counties.
     Bands are those of :func:`rate_stress_test`.
     """
-    own_share = F.broadcast(credit_settings(star.param_credit).select("min_down_payment"))
-    settings = ["rate", "down_payment", "loan_years", "floor_area"]
-    chosen = scenarios.crossJoin(own_share).select(
+    credit = F.broadcast(credit_settings(star.param_credit).select("min_down_payment", "bank_margin"))
+    chosen = scenarios.crossJoin(credit).select(
         "scenario_id", F.coalesce(F.col("rate").cast("double"), F.lit(DEFAULT_RATE)).alias("rate"),
-        F.coalesce(F.col("down_payment").cast("double"), "min_down_payment").alias("down_payment"),
+        (F.lit(1.0) - F.coalesce(F.col("down_payment").cast("double"), "min_down_payment")).alias("borrowed"),
         F.coalesce("loan_years", F.lit(DEFAULT_LOAN_YEARS)).alias("loan_years"),
-        F.coalesce("floor_area", F.lit(DEFAULT_FLOOR_AREA)).alias("floor_area"))
+        F.coalesce("floor_area", F.lit(DEFAULT_FLOOR_AREA)).cast("double").alias("floor_area"), "bank_margin")
+
+    def instalment(price: F.Column) -> F.Column:
+        return monthly_payment(price * F.col("floor_area") * F.col("borrowed"), "rate", "bank_margin", "loan_years")
+
+    def ratio(county: F.Column) -> F.Column:
+        return instalment(county["price"]) / county["income"]
+
+    def above(limit: float) -> F.Column:
+        return F.aggregate("near", F.col("beyond"), lambda n, c: n + F.when(ratio(c) > limit, c["n"]).otherwise(0))
+
     panel = county_year_panel(star).filter(F.col("year") == year)
-    counties = with_credit(panel.select("price", "gross_salary"), star).drop("min_down_payment").checkpoint()
-    pairs = chosen.select(*settings).distinct().crossJoin(broadcast_if_small(counties))
-    scored = mortgage_burden_columns(pairs, *map(F.col, settings))
-    bands = scored.groupBy(*settings).agg(*burden_bands(), F.min("payment_to_income").alias("lowest_payment_to_income"))
-    counts = ["high_counties", "medium_counties", "low_counties", "unscored_counties"]
-    return null_safe_join(chosen, bands, settings, "left").fillna(0, counts).select("scenario_id", *counts, "lowest_payment_to_income")
+    income = F.col("gross_salary") * F.col("net_to_gross")
+    # Without a price the ratio is 0 on any income.
+    counties = (with_credit(panel.select("price", "gross_salary"), star)
+                .groupBy("price", F.when((F.col("price") == 0) & (income != 0), 1.0).otherwise(income).alias("income"))
+                .agg(F.count(F.lit(1)).alias("n")).withColumn("per_income", safe_divide("price", "income")).checkpoint())
+    per_income = F.col("per_income")
+    total = counties.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("counties"),
+                         F.coalesce(F.sum(F.when(per_income.isNotNull(), F.col("n"))), F.lit(0)).alias("scored"),
+                         F.min("per_income").alias("least"), F.max("per_income").alias("most"))
+    # Rounding can change the order of counties that are this close.
+    close = F.lit(1e-9)
+    ends = counties.crossJoin(F.broadcast(total.select("least", "most"))).agg(*[
+        F.collect_list(F.when(F.abs(per_income - F.col(end)) <= F.abs(end) * close, F.struct("price", "income"))).alias(end)
+        for end in ("least", "most")])
+    bands = ratio_bands(counties).checkpoint()
+    reach = bands.groupBy("side").agg(F.min("band").alias("first"), F.max("band").alias("last"))
+
+    scored = (chosen.withColumn("factor", instalment(F.lit(1.0))).withColumn("side", F.signum("factor"))
+              .crossJoin(F.broadcast(total.select("counties", "scored"))).crossJoin(F.broadcast(ends))
+              .join(F.broadcast(reach), "side", "left"))
+    lookup = broadcast_if_small(bands)
+    for name, limit in (("above_high", PTI_HIGH), ("above_mid", PTI_MID)):
+        band = F.floor(F.log(safe_divide(F.lit(limit), F.abs("factor"))) * _BANDS)
+        scored = (scored.withColumn("band", F.greatest("first", F.least("last", band)))
+                  .join(lookup, ["side", "band"], "left")
+                  .withColumn(name, F.coalesce(above(limit), F.lit(0))).drop("band", "near", "beyond"))
+    known = F.when(F.col("factor").isNotNull(), F.col("scored")).otherwise(0)
+    lowest = F.array_min(F.transform(F.when(F.col("factor") < 0, F.col("most")).otherwise(F.col("least")), ratio))
+    return scored.select("scenario_id", F.col("above_high").alias("high_counties"),
+                         (F.col("above_mid") - F.col("above_high")).alias("medium_counties"),
+                         (known - F.col("above_mid")).alias("low_counties"),
+                         (F.col("counties") - known).alias("unscored_counties"), lowest.alias("lowest_payment_to_income"))
 
 
 # Jobs over the source tables: each opens the star refreshed from ``root``.
