@@ -99,12 +99,13 @@ def update_star(spark: SparkSession, root: str, previous: str, target: str, know
 def table_changes(before: DataFrame, after: DataFrame, key: list[str], ignored: list[str]) -> DataFrame:
     """One row: how many keys were inserted, updated, deleted and left unchanged; null keys are keys like any other.
 
-    Both states are grouped by key in one shuffle, so neither has to fit in memory.
+    Both states are dealt out by key before they are grouped: then a task sorts the
+    rows of one partition only, not everything that it reads of large files.
     """
     rest = F.struct(*[c for c in before.columns if c not in (*key, *ignored)])
     both = (before.select(*key, rest.alias("was"), F.lit(None).cast(before.select(rest.alias("x")).schema["x"].dataType).alias("now"))
             .unionByName(after.select(*key, F.lit(None).cast(after.select(rest.alias("x")).schema["x"].dataType).alias("was"), rest.alias("now"))))
-    each = both.groupBy(*key).agg(F.max("was").alias("was"), F.max("now").alias("now"))
+    each = both.repartition(*key).groupBy(*key).agg(F.max("was").alias("was"), F.max("now").alias("now"))
     was, now = F.col("was"), F.col("now")
     return each.agg(
         F.count_if(was.isNull()).alias("inserted_rows"),

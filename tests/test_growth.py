@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from builders import D, county, page, write_tables
 from metraz.operators.nested import each_file_once, newest_values
+from metraz.plans.incremental import table_changes
 from metraz.plans.landing_checks import revision_history
 from metraz.sources.landing import read_landing_docs
 
@@ -12,6 +13,11 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def before_the_shuffle(df) -> str:
+    """The steps that run on whole input files."""
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange hashpartitioning", 1)[1]
+
+
 def landed(spark):
     old = page(1, D(2020, 1, 6), 731111, [(county(1), "Alfa", [(2017, 1.0, 1), (2018, 2.0, 1), ("n/a", 3.0, 1)])])
     new = page(2, D(2020, 2, 3), 731111, [(county(1), "Alfa", [(2018, None, 4), (2019, 4.0, 1)])])
@@ -36,3 +42,11 @@ def test_revision_history_shuffles_landed_values_once(spark):
     assert shuffles(history) <= 6
     assert sorted((r["year"] or 0, r["landings"], r["distinct_figures"]) for r in history.collect()) == [
         (0, 1, 1), (2017, 1, 1), (2018, 2, 2), (2019, 2, 2)]
+
+
+def test_compared_tables_are_dealt_out_before_they_are_sorted(spark):
+    was = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "k int, flag string")
+    now = spark.createDataFrame([(2, "b"), (3, "x"), (4, "e"), (None, "d")], "k int, flag string")
+    changes = table_changes(was, now, ["k"], [])
+    assert "Sort" not in before_the_shuffle(changes)
+    assert tuple(changes.first()) == (1, 1, 1, 2)
