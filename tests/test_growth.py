@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from builders import D, county, page, write_tables
 from metraz.operators.nested import each_file_once, newest_values
+from metraz.plans.facts import load_fact_market
 from metraz.plans.incremental import table_changes
 from metraz.plans.landing_checks import revision_history
 from metraz.sources.landing import read_landing_docs
@@ -50,3 +51,18 @@ def test_compared_tables_are_dealt_out_before_they_are_sorted(spark):
     changes = table_changes(was, now, ["k"], [])
     assert "Sort" not in before_the_shuffle(changes)
     assert tuple(changes.first()) == (1, 1, 1, 2)
+
+
+def test_observations_are_dealt_out_before_fact_rows_are_sorted(spark):
+    figures = spark.createDataFrame(
+        [(1, county(1), 2018, 5.0, "a"), (2, county(1), 2018, 40.0, "b"), (1, county(1), None, 7.0, None)],
+        "variable_id int, teryt_code string, year int, value double, quality_flag string")
+    variables = spark.createDataFrame(
+        [(1, "prices", "median_price_sqm", "total", "total"), (2, "transactions", "dwellings_sold", "total", "total")],
+        "variable_id int, category string, measure string, dimension_1 string, dimension_2 string")
+    fact = load_fact_market(figures, variables, spark.createDataFrame([(county(1), 9)], "teryt_code string, territory_sk long"),
+                            spark.createDataFrame([("total", 1)], "market_type string, market_type_sk int"),
+                            spark.createDataFrame([("total", 1)], "size_range string, size_range_sk int"))
+    assert "Sort" not in before_the_shuffle(fact)
+    assert sorted((r["date_sk"] is None, float(r["median_price_sqm"]), r["dwellings_sold"], r["quality_flag"]) for r in fact.collect()) == [
+        (False, 5.0, 40, "b"), (True, 7.0, None, None)]
