@@ -32,13 +32,25 @@ DEFAULT_KNOWN_UNTIL = "2024-12-31"
 def changed_figures(before: DataFrame, newest: DataFrame) -> DataFrame:
     """Keys (``teryt_code``, ``date_sk``) of facts that newer observations can alter.
 
-    A figure landed again with the same value and flag alters nothing.
+    A figure landed again with the same value and flag alters nothing. Stored
+    observations take far less space in files than in memory, so Spark would take
+    a large table for a small one and send all of it to every executor; the hint
+    has both sides shuffled instead.
     """
-    was = before.select(*OBSERVATION_KEY, F.struct("value", "quality_flag").alias("__was"))
+    was = before.select(*OBSERVATION_KEY, F.struct("value", "quality_flag").alias("__was")).hint("merge")
     both = null_safe_join(newest.select(*OBSERVATION_KEY, F.struct("value", "quality_flag").alias("__is")), was, OBSERVATION_KEY, "left")
     return both.filter(~F.col("__is").eqNullSafe(F.col("__was"))).select("teryt_code", date_sk_of_year("year").alias("date_sk"))
 
 
+def replace_figures(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """Stored observations, those with a newer landing replaced by it, whatever it holds.
+
+    Both sides are shuffled, for the reason given in :func:`changed_figures`.
+    """
+    kept = null_safe_join(stored, newest.select(*OBSERVATION_KEY).hint("merge"), OBSERVATION_KEY, "left_anti")
+    return kept.select(*OBSERVATION_COLUMNS).unionByName(newest)
+
+
 def update_fact(stored: DataFrame, recomputed: DataFrame, moved: DataFrame, touched: DataFrame) -> DataFrame:
     """Stored fact rows under their counties' current keys, with the ``touched`` cells replaced by ``recomputed``.
 
@@ -68,9 +80,7 @@ def update_star(spark: SparkSession, root: str, previous: str, target: str, know
                                        read_table(spark, root, "quality_attribute"),
                                        read_table(spark, root, "ingestion_config")).checkpoint()
 
-    # A later landing wins whatever it holds, so new figures simply replace those of the same key.
-    kept = null_safe_join(before.observations, newest.select(*OBSERVATION_KEY), OBSERVATION_KEY, "left_anti")
-    observations = write_observations(kept.select(*OBSERVATION_COLUMNS).unionByName(newest), paths["observations"])
+    observations = write_observations(replace_figures(before.observations, newest), paths["observations"])
     territory = overwrite_table(extend_history(before.dim_territory, read_table(spark, root, "admin_units").filter(F.col("fetched_on") > day)),
                                 paths["dim_territory"])
     markets, sizes = write_members(spark, variables, paths)

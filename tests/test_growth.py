@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from builders import D, county, page, write_tables
 from metraz.operators.nested import each_file_once, newest_values
 from metraz.plans.facts import load_fact_market
-from metraz.plans.incremental import table_changes
+from metraz.plans.incremental import changed_figures, replace_figures, table_changes
+from metraz.plans.ingest import OBSERVATION_COLUMNS, write_observations
 from metraz.plans.landing_checks import revision_history
 from metraz.sources.landing import read_landing_docs
+from metraz.sources.tables import new_run_dir
 
 
 def shuffles(df) -> int:
@@ -66,3 +70,19 @@ def test_observations_are_dealt_out_before_fact_rows_are_sorted(spark):
     assert "Sort" not in before_the_shuffle(fact)
     assert sorted((r["date_sk"] is None, float(r["median_price_sqm"]), r["dwellings_sold"], r["quality_flag"]) for r in fact.collect()) == [
         (False, 5.0, 40, "b"), (True, 7.0, None, None)]
+
+
+def test_observations_are_never_sent_whole_to_every_executor(spark):
+    def stored(name, rows):
+        figures = spark.createDataFrame(rows, "variable_id int, teryt_code string, year int, value double, quality_flag string")
+        rest = [F.lit(None).cast("string").alias(c) for c in OBSERVATION_COLUMNS if c not in figures.columns]
+        return write_observations(figures.select("*", *rest), f"{run}/{name}")
+
+    run = new_run_dir(spark, "test")
+    before = stored("before", [(1, county(1), 2018, 5.0, "a"), (1, county(1), None, 6.0, None), (1, county(2), 2018, 7.0, None)])
+    newest = stored("newest", [(1, county(1), 2018, 5.0, "a"), (1, county(1), None, 8.0, None), (1, county(3), 2019, 9.0, None)])
+    changed, replaced = changed_figures(before, newest), replace_figures(before, newest)
+    for df in (changed, replaced):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, changed.collect()), key=str) == [(county(1), None), (county(3), 20191231)]
+    assert sorted(r["value"] for r in replaced.collect()) == [5.0, 7.0, 8.0, 9.0]
